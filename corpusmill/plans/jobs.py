@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import curation
+from corpusmill.plans import catalog, curation
 
-_MODULES = [curation]
+_MODULES = [curation, catalog]
 
 JOBS = {}
 for _module in _MODULES:
