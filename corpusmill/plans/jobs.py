@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import catalog, curation
+from corpusmill.plans import catalog, curation, segments
 
-_MODULES = [curation, catalog]
+_MODULES = [curation, catalog, segments]
 
 JOBS = {}
 for _module in _MODULES:
