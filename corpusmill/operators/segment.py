@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.functions.numbering import number_within
-from corpusmill.session import ensure_checkpoint_dir
+from corpusmill.session import ensure_checkpoint_dir, ensure_importable
 
 FRAME_MS = 30
 BUFFER = 10
@@ -110,6 +110,7 @@ def segment_spans(frames: DataFrame) -> DataFrame:
     ``frames``: ``(audio_id, span_id, frame_idx, is_speech)``, one row per
     frame.  Returns ``(audio_id, span_id, start_ms, end_ms)``.
     """
+    ensure_importable(frames.sparkSession)
     keys = ["audio_id", "span_id"]
     rows = _with_lookback(frames)
     w = Window.partitionBy(*keys, "_blk").orderBy("frame_idx")

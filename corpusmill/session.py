@@ -68,3 +68,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_dir(spark) + "/checkpoints"
     sc.setCheckpointDir(folder)
     return folder
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run its UDFs.
+
+    Where the package is installed on every node this is harmless.  When it
+    is only on the driver's path, a zip of it is written to the shared
+    folder once per session and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_corpusmill_pyfile", None):
+        return
+    import io
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_dir(spark)}/pyfiles/{uuid.uuid4().hex}/corpusmill.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    sc._corpusmill_pyfile = target
