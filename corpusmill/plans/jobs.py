@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import catalog, curation, segments
+from corpusmill.plans import catalog, curation, decoding, segments
 
-_MODULES = [curation, catalog, segments]
+_MODULES = [curation, catalog, segments, decoding]
 
 JOBS = {}
 for _module in _MODULES:

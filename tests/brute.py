@@ -40,3 +40,39 @@ def resplit(levels, max_ms=15000):
                 res.append((s, e, level))
         return res
     return rec(0, 0, len(levels[0]))
+
+
+def words(chars, step):
+    """chars: list of (ch, ts). Returns (word, start, end) with the edge rules."""
+    out = []
+    word, ws, we = "", 0.0, 0.0
+    for ch, ts in chars:
+        if ch != " ":
+            if not word:
+                word, ws, we = ch, ts, ts + step
+            else:
+                word, we = word + ch, ts
+        else:
+            out.append((word, ws, ts))
+            word = ""
+    if word:
+        out.append((word, ws, we))
+    return out
+
+
+def pack(ws, max_words=14, max_len=15.0):
+    """Greedy clips of (word, start, end): (text, start, end, n_words)."""
+    if not ws:
+        return []
+    clips = []
+    text, s, e, n = "", ws[0][1], ws[0][2], 0
+    for w, ws_, we_ in ws:
+        if n > max_words or ws_ > s + max_len:
+            clips.append((text, s, e, n))
+            text, s, e, n = w, ws_, we_, 1
+        else:
+            text = (text + " " + w).strip()
+            e = we_
+            n += 1
+    clips.append((text, s, e, n))
+    return clips
