@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import catalog, curation, decoding, segments
+from corpusmill.plans import audio, catalog, curation, decoding, segments
 
-_MODULES = [curation, catalog, segments, decoding]
+_MODULES = [curation, catalog, segments, decoding, audio]
 
 JOBS = {}
 for _module in _MODULES:
