@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import audio, catalog, curation, decoding, segments
+from corpusmill.plans import audio, catalog, curation, decoding, export, segments
 
-_MODULES = [curation, catalog, segments, decoding, audio]
+_MODULES = [curation, catalog, segments, decoding, audio, export]
 
 JOBS = {}
 for _module in _MODULES:
