@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import audio, catalog, curation, decoding, export, segments
+from corpusmill.plans import audio, catalog, curation, decoding, export, segments, streams
 
-_MODULES = [curation, catalog, segments, decoding, audio, export]
+_MODULES = [curation, catalog, segments, decoding, audio, export, streams]
 
 JOBS = {}
 for _module in _MODULES:
