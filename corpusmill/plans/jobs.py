@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from corpusmill.plans import audio, catalog, curation, decoding, export, segments, streams
+from corpusmill.plans import audio, catalog, curation, decoding, export, models, segments, streams
 
-_MODULES = [curation, catalog, segments, decoding, audio, export, streams]
+_MODULES = [curation, catalog, segments, decoding, audio, export, streams, models]
 
 JOBS = {}
 for _module in _MODULES:
