@@ -1,11 +1,20 @@
-"""Decoding acoustic-model logits into tokens: greedy CTC, as array expressions."""
+"""Decoding acoustic-model logits into tokens.
+
+Greedy decoding is pure array expressions in the JVM.  Beam search is a
+per-segment NumPy helper run in Arrow-batched Python workers, one segment
+per row, so segments decode in parallel across the cluster.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusmill.operators.align import with_vocabulary
+from corpusmill.session import ensure_importable
 
 BLANK_ID = 0
 
@@ -27,3 +36,86 @@ def ctc_greedy_decode(segment_logits: DataFrame, vocabulary: DataFrame) -> DataF
     ids = collapse(argmax_ids(F.col("logits")))
     text = F.array_join(F.transform(ids, lambda t: F.element_at(F.col("_vocab"), t)), "")
     return seg.select("audio_id", "segment_idx", F.trim(text).alias("text"))
+
+
+BEAM_WIDTH = 10
+TOP_TOKENS = 40
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    top = logits.max(axis=1, keepdims=True)
+    return logits - top - np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
+
+
+def prefix_beam_search(logits: np.ndarray, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS, blank: int = BLANK_ID):
+    """CTC prefix beam search without a language model.
+
+    Returns up to ``width`` beams ``(tokens, steps, logp)``, best first;
+    ``steps`` holds the time step at which each token was emitted.  Only the
+    ``top_k`` most likely tokens of each step are expanded.
+    """
+    neg = -np.inf
+    logp = log_softmax(np.asarray(logits, dtype=np.float64)) if len(logits) else np.zeros((0, 1))
+    beams = {(): [0.0, neg, ()]}
+    for t in range(logp.shape[0]):
+        row = logp[t]
+        cand = np.argsort(-row, kind="stable")[:top_k]
+        nxt: dict = {}
+        for prefix, (pb, pnb, steps) in beams.items():
+            total = np.logaddexp(pb, pnb)
+            for c in cand:
+                c = int(c)
+                p = row[c]
+                if c == blank:
+                    entry = nxt.setdefault(prefix, [neg, neg, steps])
+                    entry[0] = np.logaddexp(entry[0], total + p)
+                    continue
+                new = prefix + (c,)
+                entry = nxt.setdefault(new, [neg, neg, steps + (t,)])
+                if prefix and prefix[-1] == c:
+                    entry[1] = np.logaddexp(entry[1], pb + p)
+                    same = nxt.setdefault(prefix, [neg, neg, steps])
+                    same[1] = np.logaddexp(same[1], pnb + p)
+                else:
+                    entry[1] = np.logaddexp(entry[1], total + p)
+        ranked = sorted(nxt.items(), key=lambda kv: (-np.logaddexp(kv[1][0], kv[1][1]), kv[0]))
+        beams = dict(ranked[:width])
+    out = [(list(k), list(v[2]), float(np.logaddexp(v[0], v[1]))) for k, v in beams.items()]
+    out.sort(key=lambda b: (-b[2], b[0]))
+    return out
+
+
+_BEAMS = T.StructType([
+    T.StructField("audio_id", T.LongType()), T.StructField("segment_idx", T.IntegerType()),
+    T.StructField("start_ms", T.LongType()), T.StructField("end_ms", T.LongType()),
+    T.StructField("model_name", T.StringType()), T.StructField("n_steps", T.IntegerType()),
+    T.StructField("beams", T.ArrayType(T.StructType([
+        T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("steps", T.ArrayType(T.IntegerType())),
+        T.StructField("score", T.DoubleType())]))),
+])
+
+
+def _decode_batches(width: int, top_k: int):
+    def run(pdf_iter):
+        for pdf in pdf_iter:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                steps = [np.asarray(s, dtype=np.float64) for s in r.logits] if r.logits is not None else []
+                mat = np.vstack(steps) if steps else np.zeros((0, 1))
+                beams = prefix_beam_search(mat, width, top_k)
+                worst = min((b[2] for b in beams), default=0.0)
+                rows.append((r.audio_id, r.segment_idx, r.start_ms, r.end_ms, r.model_name, len(steps),
+                             [{"tokens": b[0], "steps": b[1], "score": b[2] - worst} for b in beams]))
+            yield pd.DataFrame(rows, columns=[f.name for f in _BEAMS.fields])
+    return run
+
+
+def ctc_beam_decode(segment_logits: DataFrame, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS) -> DataFrame:
+    """Beam-search decoding of each segment's logits into ranked beams.
+
+    Scores are each beam's log-probability minus the worst kept beam's, so
+    they are non-negative and the best beam has the largest.
+    """
+    ensure_importable(segment_logits.sparkSession)
+    cols = segment_logits.select("audio_id", "segment_idx", "start_ms", "end_ms", "model_name", "logits")
+    return cols.mapInPandas(_decode_batches(width, top_k), _BEAMS)

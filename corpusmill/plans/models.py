@@ -4,10 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.operators import language
+from corpusmill.functions.matching import DEFAULT_MODEL
+from corpusmill.operators import decode, language
+from corpusmill.plans import pipeline
+from corpusmill.session import run_dir
 from corpusmill.sources.tables import Tables
 
 
 def detect_language(spark: SparkSession, root: str) -> DataFrame:
     """Language, reliable flag and probability for every clip, from a model fit on confident labels."""
     return language.detect_language(Tables(spark, root).clips)
+
+
+def ctc_beam_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked beams (width 10, top 40 tokens per step) of every stored segment's logits."""
+    return decode.ctc_beam_decode(Tables(spark, root).segment_logits)
+
+
+def acoustic_logits(spark: SparkSession, root: str) -> DataFrame:
+    """Logits of the stand-in acoustic model over the speech segments of every stored recording."""
+    t = Tables(spark, root)
+    return pipeline.segment_logits_of(t.recordings, t.vocabulary)
+
+
+def transcribe_recordings(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Clip rows for the catalogued recordings the model has not transcribed yet."""
+    t = Tables(spark, root)
+    todo = pipeline.pending_recordings(t.audio_files, t.clips, t.recordings, model_name)
+    return pipeline.transcribe(todo, t.vocabulary, t.clips, model_name)
+
+
+def build_corpus(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """The full build in a fresh work folder; returns the corpus report."""
+    return pipeline.build_corpus(spark, Tables(spark, root), run_dir(spark, "build"), model_name)
