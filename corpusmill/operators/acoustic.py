@@ -19,12 +19,12 @@ from corpusmill.session import ensure_importable
 
 STEP_SAMPLES = 320  # 20 ms at 16 kHz
 TONE_BASE_HZ = 200.0
-TONE_SPACING_HZ = 40.0
+TONE_SPACING_HZ = 100.0
 SILENCE_DBFS = -45.0
 
 
 class ToneModel:
-    """Token k (k >= 1) is a pure tone at ``200 + 40 k`` Hz; silence is the blank (id 0)."""
+    """Token k (k >= 1) is a pure tone at ``200 + 100 k`` Hz; silence is the blank (id 0)."""
 
     def __init__(self, vocab_size: int):
         self.vocab_size = vocab_size

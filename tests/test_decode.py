@@ -46,7 +46,7 @@ def test_tone_model_reads_its_tones():
     # Made-up test audio: three 60 ms tones for tokens 3, 7, 7 with silence between the 7s.
     pieces = []
     for token in (3, 7, 0, 7):
-        freq = 200 + 40 * token
+        freq = 200 + 100 * token
         wave = 0.5 * np.sin(2 * np.pi * freq * np.tile(t, 3)) if token else np.zeros(960)
         pieces.append(wave)
     pcm = (np.concatenate(pieces) * 32767).astype("<i2").tobytes()
