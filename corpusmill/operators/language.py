@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.session import ensure_checkpoint_dir
-
-NGRAM_SIZES = (1, 2, 3)
+NGRAM_SIZES = (2, 3)
 RELIABLE_PROBABILITY = 0.7
 MIN_RELIABLE_CHARS = 6
 
@@ -53,10 +51,7 @@ def fit(labelled: DataFrame) -> DataFrame:
         F.log(F.lit(1.0) / (F.col("total") + vocab)).alias("unseen"), "total")
     seen = counts.join(lang.select("language", "total"), "language").select(
         "gram", "language", F.log((F.col("n") + 1) / (F.col("total") + vocab)).alias("logp"))
-    # The fitted tables are written once to the shared checkpoint folder, so
-    # scoring reads them instead of re-running the fit for every use.
-    ensure_checkpoint_dir(labelled.sparkSession)
-    return seen.checkpoint(), lang.drop("total").checkpoint()
+    return seen, lang.drop("total")
 
 
 def detect(clips: DataFrame, model, key: list[str]) -> DataFrame:
@@ -70,9 +65,13 @@ def detect(clips: DataFrame, model, key: list[str]) -> DataFrame:
     seen, lang = model
     rows = clips.select(*key, "transcript").withColumn("_grams", ngrams(F.col("transcript")))
     counted = rows.select(*key, F.size("_grams").alias("_n"))
-    exploded = rows.select(*key, F.explode("_grams").alias("gram"))
-    hits = exploded.join(seen, "gram", "inner").join(F.broadcast(lang), "language", "inner")
-    partial = hits.groupBy(*key, "language").agg(F.sum(F.col("logp") - F.col("unseen")).alias("_gain"))
+    # Each distinct n-gram of a row is joined once, with its count, so the
+    # join fans out by distinct n-grams rather than by every occurrence.
+    grams = rows.select(*key, F.explode("_grams").alias("gram")).groupBy(*key, "gram").agg(
+        F.count(F.lit(1)).alias("_k"))
+    hits = grams.join(seen, "gram", "inner").join(F.broadcast(lang), "language", "inner")
+    partial = hits.groupBy(*key, "language").agg(
+        F.sum((F.col("logp") - F.col("unseen")) * F.col("_k")).alias("_gain"))
     scored = partial.join(F.broadcast(lang), "language").join(counted, key).select(
         *key, "language", (F.col("prior") + F.col("_n") * F.col("unseen") + F.col("_gain")).alias("_score"))
     w = Window.partitionBy(*key)
