@@ -303,15 +303,24 @@ def overlapping_clips(clips: DataFrame, bucket_seconds: float = 15.0) -> DataFra
 
 
 def recording_timeline(clips: DataFrame) -> DataFrame:
-    """Per recording and model: clips, covered span, spoken seconds and the longest pause."""
-    runs = _run_rows(clips)
-    w = Window.partitionBy("audio_source_id", "model_name").orderBy("clip_seq")
-    gaps = runs.select("audio_source_id", "model_name", "start_time", "end_time", "duration",
-                       (F.lead("start_time").over(w) - F.col("end_time")).alias("_gap"))
-    agg = gaps.groupBy("audio_source_id", "model_name").agg(
+    """Per recording and model: clips, covered span, spoken seconds and the longest pause.
+
+    Clips are ranked by ``clip_seq`` block-wise and each is paired with the
+    next one by an equi-join on the rank, so no window spans a whole
+    recording.
+    """
+    from corpusmill.functions.numbering import number_within
+
+    keys = ["audio_source_id", "model_name"]
+    runs = _run_rows(clips).select(*keys, "clip_seq", "start_time", "end_time", "duration")
+    ranked = number_within(runs, keys, ["clip_seq"], F.floor(F.col("clip_seq") / 4096), "_r")
+    nxt = ranked.select(*keys, (F.col("_r") - 1).alias("_r"), F.col("start_time").alias("_next_start"))
+    paired = ranked.join(nxt, [*keys, "_r"], "left")
+    agg = paired.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("clips"), F.min("start_time").alias("first_start"),
-        F.max("end_time").alias("last_end"), exact_sum("duration").alias("_x"), F.max("_gap").alias("max_gap"))
-    return agg.select("audio_source_id", "model_name", "clips", "first_start", "last_end",
+        F.max("end_time").alias("last_end"), exact_sum("duration").alias("_x"),
+        F.max(F.col("_next_start") - F.col("end_time")).alias("max_gap"))
+    return agg.select(*keys, "clips", "first_start", "last_end",
                       seconds_of(F.col("_x")).alias("spoken_seconds"), "max_gap")
 
 
