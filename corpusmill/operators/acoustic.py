@@ -85,6 +85,7 @@ def acoustic_logits(segments: DataFrame, pcm16: DataFrame, model_name: str, voca
     spans = segments.groupBy("audio_id").agg(
         F.collect_list(F.struct("segment_idx", "start_ms", "end_ms")).alias("_segments"))
     joined = spans.join(pcm16.where(F.col("pcm").isNotNull()).select("audio_id", "pcm"), "audio_id", "inner")
+    joined = joined.repartition(segments.sparkSession.sparkContext.defaultParallelism, "audio_id")
 
     def run(batches):
         model = factory()

@@ -116,6 +116,10 @@ def ctc_beam_decode(segment_logits: DataFrame, width: int = BEAM_WIDTH, top_k: i
     Scores are each beam's log-probability minus the worst kept beam's, so
     they are non-negative and the best beam has the largest.
     """
-    ensure_importable(segment_logits.sparkSession)
+    spark = segment_logits.sparkSession
+    ensure_importable(spark)
     cols = segment_logits.select("audio_id", "segment_idx", "start_ms", "end_ms", "model_name", "logits")
-    return cols.mapInPandas(_decode_batches(width, top_k), _BEAMS)
+    # Decoding is CPU-bound per segment, so segments are spread evenly over
+    # all task slots first; a fixed partition count is kept as it is by AQE.
+    spread = cols.repartition(spark.sparkContext.defaultParallelism, "audio_id", "segment_idx")
+    return spread.mapInPandas(_decode_batches(width, top_k), _BEAMS)
