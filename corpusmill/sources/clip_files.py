@@ -29,7 +29,11 @@ def _writer(out_dir: str, encode, extension: str):
     def write(batches):
         import pyarrow.fs as pafs
 
-        if "://" in out_dir:
+        from urllib.parse import urlparse
+
+        if out_dir.startswith("file:"):
+            fs, base = pafs.LocalFileSystem(), urlparse(out_dir).path
+        elif "://" in out_dir:
             fs, base = pafs.FileSystem.from_uri(out_dir)
         else:
             fs, base = pafs.LocalFileSystem(), out_dir
