@@ -1 +1,64 @@
-"""Cleaning a document collection for language-model training, stage by stage."""
+"""Cleaning a document collection for language-model training, stage by stage.
+
+Each stage takes the session, the documents that the stage before it kept, and
+the folder of tables that holds labels and benchmark items.  Its result is
+written before the next stage reads it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpusmill.llm import decontaminate, lines, mixing, quality, simhash
+from corpusmill.llm.workspace import Workspace
+
+
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    return quality.keep_good(docs, _table(spark, sf_dir, "labels"))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave lines that several documents share in one of them; documents without any text left go."""
+    return lines.drop_repeated(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each near-duplicate group."""
+    return simhash.drop_near_duplicates(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that repeat a benchmark item."""
+    return decontaminate.drop_leaks(docs, _table(spark, sf_dir, "benchmark"))
+
+
+def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every document the rate at which all languages get equally many tokens; reviewed documents teach them."""
+    reviewed = docs.join(_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    return mixing.mix(docs, reviewed.select("doc_id", F.col("lang").alias("domain")))
+
+
+STAGES = [
+    ("quality classifier", keep_good_quality),
+    ("line dedup", drop_repeated_lines),
+    ("near-duplicate removal", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("mixing to target weights", mix_languages),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table and return what remains, with its rates."""
+    work = Workspace(spark, "pipeline")
+    docs = _table(spark, sf_dir, "documents")
+    for k, (_, stage) in enumerate(STAGES):
+        docs = work.save(stage(spark, docs, sf_dir), f"stage-{k}")
+        if k:
+            work.drop(f"stage-{k - 1}")
+    return docs

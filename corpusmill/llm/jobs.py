@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.llm.decontaminate import find_leaks
 from corpusmill.llm.lines import dedup_lines
+from corpusmill.llm.mixing import domain_rates
+from corpusmill.llm.quality import score_quality
 from corpusmill.llm.simhash import near_duplicates
 
 
@@ -22,3 +25,23 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document has and loses to other documents, and the digest of the text that stays."""
     kept = dedup_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality, learned from the labelled ones."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat a benchmark item, with the item and how similar the passage is."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate at which to use every document so that all languages get equally many tokens.
+
+    The languages are learned from the documents that have been reviewed, which are those with labels.
+    """
+    docs = _table(spark, folder, "documents")
+    reviewed = docs.join(_table(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi")
+    return domain_rates(docs, reviewed.select("doc_id", F.col("lang").alias("domain")))

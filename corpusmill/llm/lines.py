@@ -145,19 +145,24 @@ class LineIndex:
         at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return at.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(at)
 
+    def cut(self, docs: DataFrame) -> DataFrame:
+        """``doc``, each whole row of ``docs``, and ``cut``: its new text and numbers of lines."""
+        repeated, path, shards = self._repeated()
+        drops = (self._scan(docs, f"{path}/filters", shards).join(repeated, ["hi", "lo"])
+                 .where("doc_id <> last_doc").groupBy("doc_id").agg(F.collect_set(F.struct("hi", "lo")).alias("keys"))
+                 .select("doc_id", F.col("keys.hi").alias("hi"), F.col("keys.lo").alias("lo")))
+        rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+        return rows.join(drops, "doc_id", "left").select(
+            "doc", _cut(self.min_chars)(F.col("doc.text").cast("binary"), "hi", "lo").alias("cut"))
+
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text) with repeated lines left only in the largest doc_id that holds them.
 
         Adds nothing to the index.  Returns doc_id, text, n_lines (before) and n_dropped, one row per input row.  A
         null text is one empty line, as is an empty one.  Rows without a doc_id keep all their lines.
         """
-        repeated, path, shards = self._repeated()
-        drops = (self._scan(docs, f"{path}/filters", shards).join(repeated, ["hi", "lo"])
-                 .where("doc_id <> last_doc").groupBy("doc_id").agg(F.collect_set(F.struct("hi", "lo")).alias("keys"))
-                 .select("doc_id", F.col("keys.hi").alias("hi"), F.col("keys.lo").alias("lo")))
-        cut = _cut(self.min_chars)(F.col("text").cast("binary"), "hi", "lo")
-        return docs.select("doc_id", "text").join(drops, "doc_id", "left").select("doc_id", cut.alias("cut")).select(
-            "doc_id", F.col("cut.text").cast("string").alias("text"), "cut.n_lines", "cut.n_dropped")
+        return self.cut(docs.select("doc_id", "text")).select(
+            "doc.doc_id", F.col("cut.text").cast("string").alias("text"), "cut.n_lines", "cut.n_dropped")
 
 
 def _cut(min_chars: int):
@@ -181,3 +186,16 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> Data
     index = LineIndex(docs.sparkSession, Workspace(docs.sparkSession, "line-dedup").root, min_docs, min_chars)
     index.add(docs)
     return index.clean(docs)
+
+
+def drop_repeated(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> DataFrame:
+    """``docs`` without repeated lines, and without the documents that lose all their text by it.
+
+    Other columns stay as they are, but for n_chars, which follows the new text.
+    """
+    index = LineIndex(docs.sparkSession, Workspace(docs.sparkSession, "line-dedup").root, min_docs, min_chars)
+    index.add(docs)
+    cut = index.cut(docs).where(~((F.col("cut.n_dropped") > 0) & (F.trim(F.col("cut.text").cast("string")) == "")))
+    text = F.when(F.col("doc.text").isNotNull(), F.col("cut.text").cast("string"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
