@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.llm.archive import header_field, read_archive, write_archive
 from corpusmill.llm.decontaminate import find_leaks
 from corpusmill.llm.lines import dedup_lines
 from corpusmill.llm.mixing import domain_rates
 from corpusmill.llm.quality import score_quality
+from corpusmill.llm.secrets import find_secrets
 from corpusmill.llm.simhash import near_duplicates
+from corpusmill.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +48,22 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     reviewed = docs.join(_table(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi")
     return domain_rates(docs, reviewed.select("doc_id", F.col("lang").alias("domain")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every web page and list the records that the archive then gives back."""
+    root = run_dir(spark, "page-archive")
+    write_archive(_table(spark, folder, "pages"), root)
+    page = lambda field: F.regexp_extract(header_field(field), "page:([0-9-]+)", 1).cast("long")
+    return read_archive(spark, root).select(
+        page("WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest",
+        header_field("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: how many of each kind, and where they stand."""
+    found = find_secrets(_table(spark, folder, "documents"), run_dir(spark, "secret-ledger"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(listed.cast("binary"), 256).alias("base_sha256"), listed.alias("spans"))
