@@ -9,6 +9,7 @@ from corpusmill.llm.archive import header_field, read_archive, write_archive
 from corpusmill.llm.decontaminate import find_leaks
 from corpusmill.llm.lines import dedup_lines
 from corpusmill.llm.mixing import domain_rates
+from corpusmill.llm.neighbours import nearest
 from corpusmill.llm.quality import score_quality
 from corpusmill.llm.secrets import find_secrets
 from corpusmill.llm.simhash import near_duplicates
@@ -67,3 +68,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
                         F.sha2(listed.cast("binary"), 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
