@@ -10,6 +10,7 @@ from corpusmill.llm.decontaminate import find_leaks
 from corpusmill.llm.lines import dedup_lines
 from corpusmill.llm.mixing import domain_rates
 from corpusmill.llm.neighbours import nearest
+from corpusmill.llm.ngrams import score_texts
 from corpusmill.llm.quality import score_quality
 from corpusmill.llm.secrets import find_secrets
 from corpusmill.llm.simhash import near_duplicates
@@ -73,3 +74,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability; a fixed tenth of them, by the checksum of their id, is kept from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return score_texts(_table(spark, folder, "documents"), held_out)
