@@ -1,8 +1,8 @@
 """Elias-Fano coding of rising integer sequences, read in place by whole arrays of requests.
 
 A value's low bits are packed side by side.  Its high bits are a bucket number,
-written in unary: one 1 for each value of a bucket, then a 0.  With one stored
-position for every 64th bit of a kind, the wanted 1 or 0 is a few steps away.
+written in unary: one 1 for each value of a bucket, then a 0.  The number of 1s
+before every block of bits leads to the block of the wanted 1 or 0.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import numpy as np
 
 #: Bits that a load at any byte gives for sure once it is moved to its bit.
 SURE = 56
+#: Bits of a block whose preceding 1s are counted.
+BLOCK = 256
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -25,8 +27,9 @@ def _pack(bits: np.ndarray) -> np.ndarray:
 class EliasFano:
     """``count`` values with ``low`` low bits each, in arrays that may be memory-mapped."""
 
-    def __init__(self, count: int, low: int, lows: np.ndarray, highs: np.ndarray, ones: np.ndarray, zeros: np.ndarray):
-        self.count, self.low, self.lows, self.highs, self.ones, self.zeros = count, low, lows, highs, ones, zeros
+    def __init__(self, count: int, low: int, lows: np.ndarray, highs: np.ndarray, ranks: np.ndarray):
+        self.count, self.low, self.lows, self.highs, self.ranks = count, low, lows, highs, ranks
+        self._before = (np.arange(len(ranks)) * BLOCK - ranks, np.asarray(ranks))
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -37,14 +40,15 @@ class EliasFano:
                  for k in range(0, len(values), 8 * 12_500)]
         lows = np.concatenate([np.packbits(p, bitorder="little") for p in parts] + [np.zeros(16, np.uint8)])
         buckets = (values >> np.uint64(low)).astype(np.int64)
-        bits = np.zeros(len(values) + (top >> low) + 2, np.uint8)
+        bits = np.zeros(-(-(len(values) + (top >> low) + 2) // BLOCK) * BLOCK, np.uint8)
         bits[buckets + np.arange(len(values))] = 1
-        marks = [np.flatnonzero(bits == kind)[::64].astype("<i8") for kind in (1, 0)]
-        return cls(len(values), low, lows, _pack(bits), *marks)
+        ranks = np.r_[0, np.cumsum(bits.reshape(-1, BLOCK).sum(axis=1, dtype=np.int64))]
+        return cls(len(values), low, lows, _pack(bits), ranks)
 
     def _select(self, k: np.ndarray, kind: int) -> np.ndarray:
         """Bit positions of the k-th (from 0) ones or zeros of the high part."""
-        at, left = np.asarray((self.ones if kind else self.zeros)[k >> 6]), k & 63
+        block = np.searchsorted(self._before[kind], k, "right") - 1
+        at, left = block * BLOCK, k - self._before[kind][block]
         words, todo = _words(self.highs), np.arange(len(k))
         while len(todo):
             word = words[at[todo] >> 3] >> (at[todo] & 7).astype(np.uint64)

@@ -48,7 +48,7 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Shard:
     """One part of the trie: the words whose hashes fall into its range."""
 
-    FIELDS = ("count", "low", "lows", "highs", "ones", "zeros")
+    FIELDS = ("lows", "highs", "ranks")
 
     def __init__(self, uri: str, trained: bool = True):
         load = lambda name, kind: map_bytes(f"{uri}/{name}").view(kind)
@@ -56,12 +56,12 @@ class Shard:
         if trained:
             self.chances = load("chances", "<u2")
             self.pointers, self.followers = (EliasFano(*load(f"{x}-size", "<i8").tolist(), *(
-                load(f"{x}-{f}", "<i8" if f in ("ones", "zeros") else np.uint8) for f in self.FIELDS[2:])) for x in ("pointers", "followers"))
+                load(f"{x}-{f}", "<i8" if f == "ranks" else np.uint8) for f in self.FIELDS)) for x in ("pointers", "followers"))
 
     @classmethod
     def store(cls, uri: str, name: str, code: EliasFano) -> None:
         write_bytes(f"{uri}/{name}-size", np.array([code.count, code.low], "<i8").tobytes())
-        for field in cls.FIELDS[2:]:
+        for field in cls.FIELDS:
             write_bytes(f"{uri}/{name}-{field}", getattr(code, field).tobytes())
 
 
@@ -95,20 +95,23 @@ class Trie:
 
     def after(self, left: np.ndarray, left_count: np.ndarray, right: np.ndarray, single: np.ndarray) -> np.ndarray:
         """Probability of each word ``right`` after the word ``left``."""
-        chance = single.copy()
+        # Equal pairs are looked up once, in the order in which the trie holds them.
+        _, first, back = np.unique(left * (self.first[-1] + 1) + right, return_index=True, return_inverse=True)
+        left, left_count, right, chance = left[first], left_count[first], right[first], single[first]
         at = np.searchsorted(self.first, left, "right") - 1
         for k in np.unique(at[left >= 0]).tolist():
             part, held = np.flatnonzero((at == k) & (left >= 0)), self.shard(k)
             own, word = left[part] - self.first[k], right[part]
-            start, stop = held.pointers.get(own), held.pointers.get(own + 1)
-            share = (stop - start) / (stop - start + left_count[part])
-            want = own * self.first[-1] + np.maximum(word, 0)
-            place = held.followers.successor(want, start, stop)
-            near = np.flatnonzero((place < stop) & (word >= 0))
-            found = near[held.followers.get(place[near]) == want[near]]
-            chance[part] *= share
-            chance[part[found]] += np.exp2(held.chances[place[found]] / -STEPS)
-        return chance
+            words, place = np.unique(own, return_inverse=True)
+            start, stop = held.pointers.get(words)[place], held.pointers.get(words + 1)[place]
+            chance[part] *= (stop - start) / (stop - start + left_count[part])
+            near = np.flatnonzero(word >= 0)
+            want, stop = own[near] * self.first[-1] + word[near], stop[near]
+            place = held.followers.successor(want, start[near], stop)
+            near, want, place = (x[place < stop] for x in (near, want, place))
+            found = held.followers.get(place) == want
+            chance[part[near[found]]] += np.exp2(held.chances[place[found]] / -STEPS)
+        return chance[back]
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
