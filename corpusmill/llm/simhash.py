@@ -29,6 +29,8 @@ from corpusmill.llm.workspace import Workspace
 SEED = 42
 #: Fingerprints below one front block that a task joins; more are split by further bits.
 TRIE_LIMIT = 8192
+#: Front bits from which tries are joined whole: what still shares them is one tight cluster, which no bits split.
+SPLIT_BITS = 30
 #: Fingerprints that one task gets, of many front blocks.
 TASK_ROWS = 200_000
 
@@ -145,7 +147,7 @@ def _near_links(work: Workspace, prints: DataFrame, radius: int) -> DataFrame:
         rows = work.save(rows, f"dealt-{front}")
         crowded = work.save(rows.groupBy("path", "head").count().where(F.col("count") > TRIE_LIMIT)
                             .select("path", "head"), f"crowded-{front}")
-        more = (1 << (64 - front)) > TRIE_LIMIT and not crowded.isEmpty()
+        more = front < SPLIT_BITS and not crowded.isEmpty()
         fit = rows.join(crowded, ["path", "head"], "left_anti") if more else rows
         tasks = max(1, rows.count() // TASK_ROWS)
         found = (fit.groupBy("path", F.pmod(F.xxhash64("head"), F.lit(tasks)).alias("task"))
