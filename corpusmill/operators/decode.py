@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusmill.functions.binding import let
 from corpusmill.operators.align import with_vocabulary
 from corpusmill.session import ensure_importable
 
@@ -26,7 +27,7 @@ def argmax_ids(logits: Column) -> Column:
 
 def collapse(ids: Column) -> Column:
     """Merge runs of equal consecutive ids, then drop the blank id."""
-    kept = F.filter(ids, lambda x, i: (i == 0) | (x != F.get(ids, i - 1)))
+    kept = let(ids, lambda ids: F.filter(ids, lambda x, i: (i == 0) | (x != F.get(ids, i - 1))))
     return F.filter(kept, lambda x: x != F.lit(BLANK_ID))
 
 

@@ -12,23 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.functions.binding import let
+
 NGRAM_SIZES = (2, 3)
 RELIABLE_PROBABILITY = 0.7
-MIN_RELIABLE_CHARS = 6
+
+
+def _cutter(text: Column, size: int):
+    return lambda i: F.substring(text, i, size)
 
 
 def ngrams(text: Column) -> Column:
     """Lower-cased character n-grams of the text padded with one space on each side."""
     padded = F.concat(F.lit(" "), F.lower(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(" "))
-    def cut(n: int):
-        return lambda i: F.substring(padded, i, n)
 
-    parts = []
-    for n in NGRAM_SIZES:
-        count = F.greatest(F.length(padded) - n + 1, F.lit(1))
-        parts.append(F.transform(F.sequence(F.lit(1), count), cut(n)))
-    grams = F.flatten(F.array(*parts))
-    return F.filter(grams, lambda g: F.length(F.trim(g)) > 0)
+    def cut(padded: Column) -> Column:
+        sizes = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
+                             _cutter(padded, n)) for n in NGRAM_SIZES]
+        return F.filter(F.flatten(F.array(*sizes)), lambda g: F.length(F.trim(g)) > 0)
+
+    return let(padded, cut)
 
 
 def training_rows(clips: DataFrame) -> DataFrame:
@@ -81,8 +84,7 @@ def detect(clips: DataFrame, model, key: list[str]) -> DataFrame:
         F.min("language").alias("language"), F.first("_z").alias("_z"))
     prob = (F.lit(1.0) / F.col("_z")).cast("float").cast("double")
     out = clips.select(*key, "transcript").join(best, key, "left")
-    reliable = F.coalesce((prob >= RELIABLE_PROBABILITY) & (F.length(F.trim("transcript")) >= MIN_RELIABLE_CHARS),
-                          F.lit(False))
+    reliable = F.coalesce(prob >= RELIABLE_PROBABILITY, F.lit(False))
     return out.select(*key, F.coalesce(F.col("language"), F.lit("und")).alias("language"),
                       reliable.alias("language_isreliable"),
                       F.coalesce(prob, F.lit(0.0)).alias("language_probability"))
