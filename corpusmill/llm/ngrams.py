@@ -27,7 +27,9 @@ from corpusmill.llm.workspace import Workspace, map_bytes, write_bytes
 #: The token after every text's last word, which also stands before its first.
 END = b""
 #: Different words and running tokens for each shard of the trie, on average at most.
-SHARD_WORDS, SHARD_TOKENS = 500_000, 20_000_000
+SHARD_WORDS, SHARD_TOKENS = 200_000, 8_000_000
+#: Texts that a task works on at a time.
+TEXTS = 2000
 #: What a single-word count gets on top.
 EXTRA = 0.1
 #: Steps of a stored probability's base-2 logarithm.
@@ -163,8 +165,8 @@ def train(work: Workspace, texts: DataFrame) -> Trie:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Trie(root, first, tokens, trained=False)
-        for batch in batches:
-            hashes, sizes = token_hashes(batch.column(0))
+        for part in (x.slice(k, TEXTS) for x in batches for k in range(0, x.num_rows, TEXTS)):
+            hashes, sizes = token_hashes(part.column(0))
             right = words.number(hashes)[0]
             keys, n = _merge(_pairs(sizes, right) * first[-1] + right, np.ones(len(right), np.int64))
             cuts = np.searchsorted(keys, np.array(first) * first[-1])
@@ -213,8 +215,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(root, first, tokens)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
                 hashes, sizes = token_hashes(part.column(2))
                 words, counts = trie.number(hashes)
                 single, starts = trie.single(counts), np.cumsum(sizes) - sizes
