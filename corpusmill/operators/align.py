@@ -2,7 +2,8 @@
 
 Every step here is local to one segment row: the best beam is walked with
 ``aggregate`` (a fold evaluated in the JVM) and the results are exploded
-only at the end.  Nothing is shuffled except the small vocabulary, which is
+only at the end, by outer explodes: for others Spark adds a filter that folds
+everything again.  Nothing is shuffled except the small vocabulary, which is
 joined as one map per model.
 """
 
@@ -101,16 +102,12 @@ def with_words(beams: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def assemble_words(beams: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per timed word of each segment's best beam."""
     seg = with_words(beams, vocabulary)
-    out = seg.select("audio_id", "segment_idx", F.posexplode("_words").alias("word_idx", "_w"))
+    out = seg.select("audio_id", "segment_idx", F.posexplode_outer("_words").alias("word_idx", "_w")).where("word_idx IS NOT NULL")
     return out.select("audio_id", "segment_idx", F.col("word_idx").cast("int").alias("word_idx"),
                       F.col("_w.word").alias("word"), F.col("_w.start").alias("start"), F.col("_w.end").alias("end"))
 
 
-_CLIP = "struct<transcript:string,start_time:double,end_time:double,n_words:int>"
-
-
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+_SPAN = "struct<at:int,n:int>"
 
 
 def clips_of(words: Column, max_words: int = MAX_CLIP_WORDS, max_seconds: float = MAX_CLIP_SECONDS) -> Column:
@@ -120,33 +117,35 @@ def clips_of(words: Column, max_words: int = MAX_CLIP_WORDS, max_seconds: float
     ``max_words`` words or the word starts later than the clip's start plus
     ``max_seconds``.  Empty words count toward the cap but add no text.
     """
-    first = F.get(words, 0)
-    init = F.struct(
-        F.array().cast(f"array<{_CLIP}>").alias("clips"), F.lit("").alias("t"),
-        first["start"].alias("s"), first["end"].alias("e"), F.lit(0).alias("n"))
-
-    def emit(acc):
-        return F.concat(acc["clips"], F.array(F.struct(
-            acc["t"].alias("transcript"), acc["s"].alias("start_time"), acc["e"].alias("end_time"),
-            acc["n"].alias("n_words")).cast(_CLIP)))
+    def span(acc):
+        return F.struct(acc["at"].alias("at"), acc["n"].alias("n")).cast(_SPAN)
 
     def add(acc, w):
-        new_clip = (acc["n"] > max_words) | (w["start"] > acc["s"] + F.lit(max_seconds))
-        opened = F.struct(emit(acc).alias("clips"), w["word"].alias("t"), w["start"].alias("s"),
-                          w["end"].alias("e"), F.lit(1).alias("n"))
-        joined = F.struct(acc["clips"].alias("clips"), _strip(F.concat(acc["t"], F.lit(" "), w["word"])).alias("t"),
-                          acc["s"].alias("s"), w["end"].alias("e"), (acc["n"] + 1).alias("n"))
-        return F.when(new_clip, opened).otherwise(joined)
+        full = (acc["n"] > max_words) | (w["start"] > acc["s"] + F.lit(max_seconds))
+        return F.when(full, F.struct(
+            F.array_append(acc["spans"], span(acc)).alias("spans"), (acc["at"] + acc["n"]).alias("at"), F.lit(1).alias("n"),
+            w["start"].alias("s"))).otherwise(
+            F.struct(acc["spans"].alias("spans"), acc["at"].alias("at"), (acc["n"] + 1).alias("n"), acc["s"].alias("s")))
+
+    start = F.struct(F.array().cast(f"array<{_SPAN}>").alias("spans"), F.lit(1).alias("at"), F.lit(0).alias("n"),
+                     F.get(words, 0)["start"].alias("s"))
+    spans = F.aggregate(words, start, add, lambda acc: F.array_append(acc["spans"], span(acc)))
+
+    def clip(k):
+        own = F.slice(words, k["at"], k["n"])
+        return F.struct(
+            F.array_join(F.filter(own["word"], lambda w: w != ""), " ").alias("transcript"),
+            F.element_at(words, k["at"])["start"].alias("start_time"),
+            F.element_at(words, k["at"] + k["n"] - 1)["end"].alias("end_time"), k["n"].alias("n_words"))
 
-    return F.when(F.size(words) > 0, F.aggregate(words, init, add, emit)).otherwise(
-        F.array().cast(f"array<{_CLIP}>"))
+    return F.transform(F.when(F.size(words) > 0, spans).otherwise(F.array().cast(f"array<{_SPAN}>")), clip)
 
 
 def pack_clips(beams: DataFrame, vocabulary: DataFrame, max_words: int = MAX_CLIP_WORDS,
                max_seconds: float = MAX_CLIP_SECONDS) -> DataFrame:
     """One row per packed clip of each segment, blank clips included."""
     seg = with_words(beams, vocabulary).withColumn("_clips", clips_of(F.col("_words"), max_words, max_seconds))
-    out = seg.select("audio_id", "segment_idx", F.posexplode("_clips").alias("clip_idx", "_k"))
+    out = seg.select("audio_id", "segment_idx", F.posexplode_outer("_clips").alias("clip_idx", "_k")).where("clip_idx IS NOT NULL")
     return out.select("audio_id", "segment_idx", F.col("clip_idx").cast("int").alias("clip_idx"),
                       F.col("_k.transcript").alias("transcript"), F.col("_k.start_time").alias("start_time"),
                       F.col("_k.end_time").alias("end_time"), F.col("_k.n_words").alias("n_words"))
@@ -190,7 +189,7 @@ def clips_from_beams(beams: DataFrame, vocabulary: DataFrame, max_words: int = M
     seg = seg.select("audio_id", "model_name", "segment_idx", confidence_of(F.col("beams")).alias("confidence"),
                      clips_of(F.col("_words"), max_words, max_seconds).alias("_clips"))
     rows = seg.select("audio_id", "model_name", "segment_idx", "confidence",
-                      F.posexplode("_clips").alias("clip_idx", "_k"))
+                      F.posexplode_outer("_clips").alias("clip_idx", "_k")).where("clip_idx IS NOT NULL")
     rows = rows.select("audio_id", "model_name", "segment_idx", "clip_idx", "confidence",
                        F.col("_k.transcript").alias("transcript"), F.col("_k.start_time").alias("start_time"),
                        F.col("_k.end_time").alias("end_time")).where(~is_blank("transcript"))

@@ -1,230 +1,128 @@
 """Speech segmentation of per-frame detector decisions, with re-splitting of long segments.
 
-The rule is a hysteresis over a buffer of the 10 most recent frames since
-the last state change: while idle, a segment opens when 6 buffered frames
-are speech, starting at the oldest buffered frame; while open, it closes
-when 6 buffered frames are not speech, one frame short of its audio.
-
-The rule is sequential, but its state is fully determined after any 16
-equal frames in a row: whatever came before, the detector is then idle (or
-open) with a buffer of 10 equal frames.  Such "sync" frames are found with
-window functions over bounded blocks of frames, the frames between two sync
-frames form a chunk whose entry state is known, and chunks run in parallel
-in ``applyInPandas``.  Segments that cross chunks are stitched together
-from the per-chunk pieces.  No step holds a whole recording in one task.
+A detector starts silent.  It changes its state at the frame that completes
+6 frames of the other kind among the 10 latest since its last change; a
+segment then starts with the oldest of those 10, or ends before the frame
+that closes it.
+
+Frames are packed into 64-bit words before anything is shuffled, so a
+recording travels as two words for every 64 frames of a level, and frames
+stored twice fall together.  One task then segments a recording at all levels.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from bisect import bisect_left
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from corpusmill.functions.numbering import number_within
-from corpusmill.session import ensure_checkpoint_dir, ensure_importable
+from corpusmill.session import ensure_importable
 
 FRAME_MS = 30
 BUFFER = 10
 TRIGGER = 6
-SYNC_RUN = BUFFER + TRIGGER
 MAX_SEGMENT_MS = 15000
 DEEPEST_LEVEL = 3
-BLOCK_FRAMES = 4096
-_GROUP_FRAMES = 8192
-
-_PIECES = T.StructType([
-    T.StructField("audio_id", T.LongType()),
-    T.StructField("span_id", T.LongType()),
-    T.StructField("chunk_key", T.LongType()),
-    T.StructField("piece", T.IntegerType()),
-    T.StructField("open_frame", T.LongType()),
-    T.StructField("close_frame", T.LongType()),
-])
-
-
-def hysteresis(frames, entry: str | None = None, entry_frame: int = 0):
-    """Run the rule over ``(frame_idx, is_speech)`` pairs in order.
-
-    ``entry`` is None for a fresh detector, or "idle"/"open" when the 10
-    frames up to ``entry_frame`` were all silent/all speech.  Returns pieces
-    ``(open_frame, close_frame)``; ``open_frame`` is None for a segment that
-    was already open on entry, ``close_frame`` None for one still open.
-    """
-    buf: deque = deque(maxlen=BUFFER)
-    triggered = False
-    opened = None
-    if entry is not None:
-        speech = entry == "open"
-        buf.extend((entry_frame - BUFFER + 1 + k, speech) for k in range(BUFFER))
-        triggered = speech
-    pieces = []
-    for idx, speech in frames:
-        buf.append((idx, speech))
-        if not triggered:
-            if sum(1 for _, s in buf if s) >= TRIGGER:
-                triggered = True
-                opened = buf[0][0]
-                buf.clear()
-        elif sum(1 for _, s in buf if not s) >= TRIGGER:
-            triggered = False
-            pieces.append((opened, idx))
-            opened = None
-            buf.clear()
-    if triggered:
-        pieces.append((opened, None))
-    return pieces
-
-
-def _run_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Simulate every chunk of one group from its known entry state."""
-    rows = []
-    pdf = pdf.sort_values("frame_idx", kind="stable")
-    for (audio_id, span_id, chunk_key), chunk in pdf.groupby(["audio_id", "span_id", "chunk_key"], sort=True):
-        flag = chunk["chunk_flag"].iloc[0]
-        entry = None if pd.isna(flag) else ("open" if bool(flag) else "idle")
-        frames = zip(chunk["frame_idx"].tolist(), chunk["is_speech"].tolist())
-        for n, (opened, closed) in enumerate(hysteresis(frames, entry, int(chunk_key))):
-            rows.append((audio_id, span_id, chunk_key, n, opened, closed))
-    return pd.DataFrame(rows, columns=[f.name for f in _PIECES.fields]).astype(
-        {"open_frame": "Int64", "close_frame": "Int64"})
-
-
-def _with_lookback(frames: DataFrame) -> DataFrame:
-    """Each frame in its own block, plus the last frames of each block copied into the next.
-
-    The copies (``_own`` false) let a block see the 16 frames before it.
-    """
-    blk = F.floor(F.col("frame_idx") / BLOCK_FRAMES)
-    own = frames.withColumn("_blk", blk).withColumn("_own", F.lit(True))
-    tail = frames.where(F.col("frame_idx") % BLOCK_FRAMES >= BLOCK_FRAMES - SYNC_RUN - 1)
-    copied = tail.withColumn("_blk", blk + 1).withColumn("_own", F.lit(False))
-    return own.unionByName(copied)
 
 
-def segment_spans(frames: DataFrame) -> DataFrame:
-    """Segments of each span of frames, each span starting from a fresh detector.
+def frame_words(vad_frames: DataFrame) -> DataFrame:
+    """``(audio_id, level, word, held, speech)``: one bit per frame that exists, and one per speech frame.
 
-    ``frames``: ``(audio_id, span_id, frame_idx, is_speech)``, one row per
-    frame.  Returns ``(audio_id, span_id, start_ms, end_ms)``.
+    Bit ``b`` of word ``w`` stands for frame ``64 * w + b``.  A frame without a decision is silent; one without a
+    number is left out.
     """
-    ensure_importable(frames.sparkSession)
-    keys = ["audio_id", "span_id"]
-    rows = _with_lookback(frames)
-    w = Window.partitionBy(*keys, "_blk").orderBy("frame_idx")
-    run = w.rowsBetween(-(SYNC_RUN - 1), 0)
-    speech = F.col("is_speech").cast("int")
-    before = F.lag("frame_idx", SYNC_RUN).over(w)
-    before_flag = F.lag("is_speech", SYNC_RUN).over(w)
-    uniform = (F.min(speech).over(run) == F.max(speech).over(run)) & (
-        F.min("frame_idx").over(run) == F.col("frame_idx") - (SYNC_RUN - 1)) & (
-        F.count(F.lit(1)).over(run) == SYNC_RUN)
-    continues = (before == F.col("frame_idx") - SYNC_RUN) & (before_flag == F.col("is_speech"))
-    marked = rows.withColumn("_sync", uniform & ~F.coalesce(continues, F.lit(False))).where("_own")
-
-    sync_struct = F.when(F.col("_sync"), F.struct(F.col("frame_idx").cast("long").alias("k"),
-                                                   F.col("is_speech").alias("f")))
-    strict = Window.partitionBy(*keys, "_blk").orderBy("frame_idx").rowsBetween(Window.unboundedPreceding, -1)
-    local = marked.withColumn("_last", F.max(sync_struct).over(strict))
-
-    per_block = marked.groupBy(*keys, "_blk").agg(F.max(sync_struct).alias("_blast"))
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.withColumn("_carry", F.max("_blast").over(earlier)).drop("_blast")
-
-    first = frames.groupBy(*keys).agg(F.min("frame_idx").alias("_first"), F.max("frame_idx").alias("_lastf"))
-    chunked = local.join(carry, [*keys, "_blk"], "inner").join(first, keys, "inner")
-    entry = F.coalesce(F.col("_last"), F.col("_carry"))
-    chunked = chunked.select(
-        *keys, "frame_idx", "is_speech",
-        F.coalesce(entry["k"], F.col("_first").cast("long") - 1).alias("chunk_key"),
-        entry["f"].alias("chunk_flag"))
-    grouped = chunked.withColumn("_grp", F.floor((F.col("chunk_key") + 1) / _GROUP_FRAMES))
-    pieces = grouped.groupBy(*keys, "_grp").applyInPandas(_run_chunks, _PIECES)
-
-    order = Window.partitionBy(*keys).orderBy("chunk_key", "piece")
-    stitched = pieces.select(
-        "*", F.last("open_frame", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_open"),
-        F.lead("piece").over(order).isNull().alias("_is_last"))
-    stitched = stitched.join(first, keys, "inner")
-    done = stitched.where(F.col("close_frame").isNotNull() | F.col("_is_last"))
-    end_frame = F.coalesce(F.col("close_frame"), F.col("_lastf").cast("long") + 1)
-    return done.select(*keys, (F.col("_open") * FRAME_MS).alias("start_ms"), (end_frame * FRAME_MS).alias("end_ms"))
-
-
-def distinct_frames(vad_frames: DataFrame) -> DataFrame:
-    """One row per (recording, level, frame); stored copies count once."""
-    return vad_frames.dropDuplicates(["audio_id", "level", "frame_idx"])
-
-
-def _numbered(segments: DataFrame, extra: list[str]) -> DataFrame:
-    numbered = number_within(segments, ["audio_id"], ["start_ms"], F.floor(F.col("start_ms") / 600000), "segment_idx")
-    return numbered.select("audio_id", "segment_idx", F.col("start_ms").cast("bigint").alias("start_ms"),
-                           F.col("end_ms").cast("bigint").alias("end_ms"), *extra)
+    bit = F.expr("shiftleft(1L, frame_idx & 63)")
+    return vad_frames.where(F.col("frame_idx").isNotNull()).groupBy(
+        "audio_id", "level", F.shiftright("frame_idx", 6).alias("word")).agg(
+        F.bit_or(bit).alias("held"), F.bit_or(F.when(F.col("is_speech"), bit).otherwise(F.lit(0).cast("long"))).alias("speech"))
+
+
+class Track:
+    """The frames of one recording at one level, in order."""
+
+    def __init__(self, frames: np.ndarray, speech: np.ndarray):
+        self.frames, self.speech = frames, speech
+
+    @classmethod
+    def unpack(cls, words: pd.DataFrame) -> Track:
+        words = words.sort_values("word")
+        held, speech = (np.unpackbits(words[name].to_numpy("<i8").view(np.uint8), bitorder="little").astype(bool)
+                        for name in ("held", "speech"))
+        at = np.flatnonzero(held)
+        return cls(words["word"].to_numpy(np.int64)[at >> 6] * 64 + (at & 63), speech[at])
+
+    def between(self, start_ms: int, end_ms: int) -> Track:
+        part = slice(*np.searchsorted(self.frames, [start_ms // FRAME_MS, end_ms // FRAME_MS]))
+        return Track(self.frames[part], self.speech[part])
+
+    def _crowded(self, kind: bool) -> tuple[list[int], list[int]]:
+        """First and last positions of every TRIGGER successive frames of a kind that fit into the buffer."""
+        at = np.flatnonzero(self.speech == kind)
+        first, last = at[: max(0, len(at) - TRIGGER + 1)], at[TRIGGER - 1:]
+        near = last - first < BUFFER
+        return first[near].tolist(), last[near].tolist()
+
+    def segments(self) -> list[tuple[int, int]]:
+        """Start and end in milliseconds; a segment still open at the last frame ends with it."""
+        changes = {kind: self._crowded(kind) for kind in (True, False)}
+        found, since = [], 0
+        while True:
+            first, last = changes[True]
+            k = bisect_left(first, since)
+            if k == len(first):
+                return found
+            start = int(self.frames[max(since, last[k] - BUFFER + 1)]) * FRAME_MS
+            since = last[k] + 1
+            first, last = changes[False]
+            k = bisect_left(first, since)
+            if k == len(first):
+                return [*found, (start, (int(self.frames[-1]) + 1) * FRAME_MS)]
+            found.append((start, int(self.frames[last[k]]) * FRAME_MS))
+            since = last[k] + 1
+
+
+def _segment_levels(vad_frames: DataFrame, first: int, deepest: int, max_ms: int) -> DataFrame:
+    """Segments of level ``first``; longer ones than ``max_ms`` give way to those found in them a level deeper."""
+    ensure_importable(vad_frames.sparkSession)
+
+    def segment(words: pd.DataFrame) -> pd.DataFrame:
+        tracks = {level: Track.unpack(part) for level, part in words.groupby("level")}
+        none = Track(np.zeros(0, np.int64), np.zeros(0, bool))
+        kept, whole = [], [(s, e) for s, e in tracks.get(first, none).segments()]
+        for level in range(first, deepest + 1):
+            long = [(s, e) for s, e in whole if e - s > max_ms and level < deepest]
+            kept += [(s, e, level) for s, e in whole if e - s <= max_ms or level == deepest]
+            whole = [x for s, e in long for x in tracks.get(level + 1, none).between(s, e).segments()]
+        out = pd.DataFrame(sorted(kept), columns=["start_ms", "end_ms", "level"])
+        return out.assign(audio_id=words["audio_id"].iloc[0], segment_idx=range(len(out)))
+
+    wanted = vad_frames.where(F.col("level").between(first, deepest) & F.col("audio_id").isNotNull())
+    return frame_words(wanted).groupBy("audio_id").applyInPandas(
+        segment, "audio_id long, segment_idx int, start_ms long, end_ms long, level int")
 
 
 def speech_segments(vad_frames: DataFrame, level: int = 0) -> DataFrame:
     """Segments of one detector level over each whole recording."""
-    frames = distinct_frames(vad_frames).where(F.col("level") == level).select(
-        "audio_id", F.lit(0).cast("long").alias("span_id"), "frame_idx", "is_speech")
-    return _numbered(segment_spans(frames), [])
-
-
-def _spans_frames(frames: DataFrame, spans: DataFrame) -> DataFrame:
-    """Frames of the next level that fall inside each span ``[start_ms/30, end_ms/30)``.
-
-    Spans are listed under every frame block they touch, so the join is an
-    equi-join on (recording, block) plus a range filter, not a scan of all
-    frames of a recording per span.
-    """
-    first = (F.col("start_ms") / FRAME_MS).cast("long")
-    last = (F.col("end_ms") / FRAME_MS).cast("long") - 1
-    s = spans.select("audio_id", "span_id", first.alias("_sf"), last.alias("_ef"))
-    s = s.withColumn("_blk", F.explode(F.sequence(F.floor(F.col("_sf") / BLOCK_FRAMES),
-                                                  F.floor(F.col("_ef") / BLOCK_FRAMES))))
-    f = frames.withColumn("_blk", F.floor(F.col("frame_idx") / BLOCK_FRAMES))
-    j = f.join(s, ["audio_id", "_blk"], "inner").where(
-        (F.col("frame_idx") >= F.col("_sf")) & (F.col("frame_idx") <= F.col("_ef")))
-    return j.select("audio_id", "span_id", "frame_idx", "is_speech")
+    return _segment_levels(vad_frames, level, level, MAX_SEGMENT_MS).drop("level")
 
 
 def segment_recordings(vad_frames: DataFrame, max_ms: int = MAX_SEGMENT_MS, deepest: int = DEEPEST_LEVEL) -> DataFrame:
     """Level-0 segments, with any longer than ``max_ms`` re-split at stricter levels.
 
-    Three unrolled rounds: a long segment at level k < 3 is replaced by the
-    segments found inside it at level k+1 with a fresh detector; level-3
-    segments stay at any length.
+    Segments of the deepest level stay at any length.  A long segment in which the next level finds no speech goes.
     """
-    ensure_checkpoint_dir(vad_frames.sparkSession)
-    frames = distinct_frames(vad_frames)
-    level0 = frames.where(F.col("level") == 0).select(
-        "audio_id", F.lit(0).cast("long").alias("span_id"), "frame_idx", "is_speech")
-    # Each level's segments are checkpointed to the shared folder: the next
-    # level reads them several times, and without the cut the plan would
-    # grow with every round.
-    current = segment_spans(level0).withColumn("level", F.lit(0)).checkpoint()
-    kept = []
-    for level in range(1, deepest + 1):
-        long = F.col("end_ms") - F.col("start_ms") > max_ms
-        kept.append(current.where(~long))
-        spans = current.where(long).withColumn("span_id", F.col("start_ms").cast("long"))
-        nxt = frames.where(F.col("level") == level)
-        current = segment_spans(_spans_frames(nxt, spans)).withColumn("level", F.lit(level)).checkpoint()
-    kept.append(current)
-    out = kept[0]
-    for part in kept[1:]:
-        out = out.unionByName(part)
-    return _numbered(out.select("audio_id", "start_ms", "end_ms", "level"), [F.col("level").cast("int").alias("level")])
+    return _segment_levels(vad_frames, 0, deepest, max_ms)
 
 
 def speech_ratio(vad_frames: DataFrame) -> DataFrame:
     """Share of speech frames per recording and level."""
-    frames = distinct_frames(vad_frames)
-    agg = frames.groupBy("audio_id", "level").agg(
-        F.count(F.lit(1)).alias("frames"), F.count(F.when(F.col("is_speech"), 1)).alias("speech_frames"))
-    return agg.select("audio_id", "level", "frames", "speech_frames",
-                      (F.col("speech_frames") / F.col("frames")).alias("ratio"))
+    total = lambda name: F.sum(F.bit_count(name)).cast("bigint")
+    agg = frame_words(vad_frames).groupBy("audio_id", "level").agg(
+        total("held").alias("frames"), total("speech").alias("speech_frames"))
+    return agg.withColumn("ratio", F.col("speech_frames") / F.col("frames"))
 
 
 def segment_stats(segments: DataFrame, max_ms: int = MAX_SEGMENT_MS) -> DataFrame:

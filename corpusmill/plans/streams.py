@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.session import run_dir
 from corpusmill.sources.catalog_store import CatalogStore
-from corpusmill.sources.tables import Tables
+from corpusmill.sources.tables import Tables, stream_table
 from corpusmill.streaming import catalog as catalog_stream
 from corpusmill.streaming import corpus
 
@@ -20,7 +20,7 @@ from corpusmill.streaming import corpus
 def stream_corpus(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
     """Per-language clip totals maintained from the clip table read as a stream."""
     work = work or run_dir(spark, "stream_corpus")
-    clips = corpus.read_clip_stream(spark, root, "clips.parquet")
+    clips = stream_table(spark, root, "clips")
     corpus.run_corpus_stream(clips, Tables(spark, root).audio_files, work, pattern)
     return corpus.corpus_totals(spark, work)
 
@@ -29,7 +29,7 @@ def stream_good_dedup(spark: SparkSession, root: str, pattern: str = DEFAULT_MOD
                       work: str | None = None) -> DataFrame:
     """The deduplicated good export maintained from the clip table read as a stream."""
     work = work or run_dir(spark, "stream_good_dedup")
-    clips = corpus.read_clip_stream(spark, root, "clips.parquet")
+    clips = stream_table(spark, root, "clips")
     corpus.run_good_dedup_stream(clips, Tables(spark, root).audio_files, work, pattern)
     return corpus.good_dedup_export(spark, work)
 
@@ -37,6 +37,6 @@ def stream_good_dedup(spark: SparkSession, root: str, pattern: str = DEFAULT_MOD
 def stream_catalog(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The catalog after every scan in ``media_files`` arrived as a stream."""
     work = work or run_dir(spark, "stream_catalog")
-    scans = catalog_stream.read_scan_stream(spark, root, "media_files.parquet")
+    scans = stream_table(spark, root, "media_files")
     catalog_stream.run_catalog_stream(scans, Tables(spark, root).audio_files, work + "/catalog", work + "/_checkpoint")
     return CatalogStore(spark, work + "/catalog").read()

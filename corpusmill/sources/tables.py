@@ -20,6 +20,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def stream_files(spark: SparkSession, name: str, folder: str, files: str = "*.parquet",
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Files of the table ``name`` arriving in ``folder`` as a stream; each batch takes all new ones unless told otherwise."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", files)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``root/name.parquet`` as a stream, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_files(spark, name, table_path(root, name))
+    return stream_files(spark, name, root, f"{name}.parquet")
+
+
 class Tables:
     """Lazy accessors for the tables under one folder."""
 

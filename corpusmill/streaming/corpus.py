@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.durations import exact_sum, seconds_of
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.operators import curate
-from corpusmill.schemas import CLIPS, EXPORT_COLUMNS
+from corpusmill.schemas import EXPORT_COLUMNS
 from corpusmill.sources import clip_table
 
 
@@ -35,12 +35,6 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
         raise RuntimeError(f"could not commit batch {batch_id} under {root}")
 
 
-def read_clip_stream(spark: SparkSession, folder: str, files: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Clip files named like ``files`` arriving in ``folder``, as a stream."""
-    return (spark.readStream.schema(CLIPS).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", files).parquet(folder))
-
-
 def run_corpus_stream(clips: DataFrame, sources: DataFrame, work: str, pattern: str = DEFAULT_MODEL,
                       checkpoint: str | None = None) -> None:
     """Append each clip batch to the clip table and record its per-language totals.
@@ -76,27 +70,26 @@ def run_good_dedup_stream(clips: DataFrame, sources: DataFrame, work: str, patte
                           language: str = "cy", threshold: float = 0.5, checkpoint: str | None = None) -> None:
     """Keep the first good row per ``clip_id`` as clips arrive, in any order.
 
-    A streaming aggregation holds ``min(struct(order keys, row))`` per clip
-    id in the state store; in update mode each batch emits the ids whose
-    first row changed, and those updates are appended per batch id.
+    Each batch stores its own first row per clip id under its batch id; the
+    export takes the first of those.  No state grows with the stream.
     """
-    passed = curate.filter_model(clips, pattern).where(curate.gate(language, threshold))
-    joined = curate.join_sources(passed, sources)
     payload = [c for c in EXPORT_COLUMNS if c != "clip_id"]
-    best = joined.groupBy("clip_id").agg(F.min(F.struct(*[F.col(c) for c in _ORDER + payload])).alias("_first"))
     updates = f"{work}/updates"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, updates, batch_id)
+        passed = curate.filter_model(batch, pattern).where(curate.gate(language, threshold))
+        best = curate.join_sources(passed, sources).groupBy("clip_id").agg(
+            F.min(F.struct(*[F.col(c) for c in _ORDER + payload])).alias("_first"))
+        write_batch_once(best, updates, batch_id)
 
-    query = (best.writeStream.outputMode("update").foreachBatch(per_batch)
+    query = (clips.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint or f"{work}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def good_dedup_export(spark: SparkSession, work: str) -> DataFrame:
-    """The deduplicated good set as maintained so far (latest first row per clip id)."""
+    """The deduplicated good set as maintained so far (the first row per clip id over all batches)."""
     ups = spark.read.option("basePath", f"{work}/updates").parquet(f"{work}/updates")
     first = ups.groupBy("clip_id").agg(F.min("_first").alias("_first"))
     return first.select("clip_id", *[F.col("_first." + c).alias(c) for c in EXPORT_COLUMNS if c != "clip_id"]).select(

@@ -1,78 +1,55 @@
-"""Straightforward single-machine versions of the ordered rules, for comparison."""
+"""The ordered rules stated plainly over whole lists, for comparison."""
 
 from __future__ import annotations
 
-from collections import deque
+from itertools import accumulate
 
 
-def segments(flags, first=0):
-    """(start_ms, end_ms) of a frame sequence starting at frame ``first``, fresh detector."""
-    buf = deque(maxlen=10)
-    trig = False
-    out = []
-    start = None
-    idx = first - 1
-    for i, v in enumerate(flags):
-        idx = first + i
-        buf.append((idx, v))
-        if not trig:
-            if sum(1 for _, s in buf if s) >= 6:
-                trig = True
-                start = buf[0][0]
-                buf.clear()
-        elif sum(1 for _, s in buf if not s) >= 6:
-            trig = False
-            out.append((30 * start, 30 * idx))
-            buf.clear()
-    if trig:
-        out.append((30 * start, 30 * (idx + 1)))
-    return out
-
+def _change(flags, kind, since):
+    """The first frame at which 6 of the latest 10 frames from ``since`` on are of a kind, or None."""
+    return next((i for i in range(since, len(flags)) if flags[max(since, i - 9):i + 1].count(kind) >= 6), None)
 
-def resplit(levels, max_ms=15000):
-    """levels: list of 4 flag lists over the same frames. Returns (start, end, level)."""
-    def rec(level, first, last_excl):
-        res = []
-        for s, e in segments(levels[level][first:last_excl], first):
-            if e - s > max_ms and level < 3:
-                res.extend(rec(level + 1, s // 30, e // 30))
-            else:
-                res.append((s, e, level))
-        return res
-    return rec(0, 0, len(levels[0]))
 
-
-def words(chars, step):
-    """chars: list of (ch, ts). Returns (word, start, end) with the edge rules."""
-    out = []
-    word, ws, we = "", 0.0, 0.0
-    for ch, ts in chars:
-        if ch != " ":
-            if not word:
-                word, ws, we = ch, ts, ts + step
-            else:
-                word, we = word + ch, ts
+def segments(flags, first=0):
+    """(start_ms, end_ms) of a frame sequence starting at frame ``first``, from a silent detector."""
+    opened = _change(flags, True, 0)
+    if opened is None:
+        return []
+    closed = _change(flags, False, opened + 1)
+    end = len(flags) if closed is None else closed
+    here = (30 * (first + max(0, opened - 9)), 30 * (first + end))
+    return [here] + (segments(flags[end + 1:], first + end + 1) if closed is not None else [])
+
+
+def resplit(levels, max_ms=15000, level=0, first=0):
+    """(start_ms, end_ms, level) from one flag list per level, all over the same frames."""
+    found = []
+    for start, end in segments(levels[level], first):
+        if end - start <= max_ms or level == 3:
+            found.append((start, end, level))
         else:
-            out.append((word, ws, ts))
-            word = ""
-    if word:
-        out.append((word, ws, we))
-    return out
+            inner = [flags[start // 30 - first:end // 30 - first] for flags in levels]
+            found += resplit(inner, max_ms, level + 1, start // 30)
+    return found
 
 
-def pack(ws, max_words=14, max_len=15.0):
-    """Greedy clips of (word, start, end): (text, start, end, n_words)."""
-    if not ws:
+def words(chars, step):
+    """(word, start, end) from (character, time) pairs: what stands before each space, and after the last one."""
+    spaces = [i for i, (ch, _) in enumerate(chars) if ch == " "]
+    runs = [chars[a + 1:b] for a, b in zip([-1, *spaces], [*spaces, len(chars)])]
+    # A run without characters starts where the word before it did.
+    starts = list(accumulate(runs, lambda before, run: run[0][1] if run else before, initial=0.0))[1:]
+    ends = [chars[i][1] for i in spaces]
+    if runs[-1]:
+        ends.append(runs[-1][-1][1] if len(runs[-1]) > 1 else runs[-1][0][1] + step)
+    return [("".join(ch for ch, _ in run), start, end) for run, start, end in zip(runs, starts, ends)]
+
+
+def pack(timed, max_words=14, max_len=15.0):
+    """(text, start, end, n_words) of the clips into which (word, start, end) triples go."""
+    if not timed:
         return []
-    clips = []
-    text, s, e, n = "", ws[0][1], ws[0][2], 0
-    for w, ws_, we_ in ws:
-        if n > max_words or ws_ > s + max_len:
-            clips.append((text, s, e, n))
-            text, s, e, n = w, ws_, we_, 1
-        else:
-            text = (text + " " + w).strip()
-            e = we_
-            n += 1
-    clips.append((text, s, e, n))
-    return clips
+    begin = timed[0][1]
+    n = next((i for i, (_, start, _) in enumerate(timed) if i > max_words or start > begin + max_len), len(timed))
+    text = " ".join(word for word, _, _ in timed[:n] if word)
+    return [(text, begin, timed[n - 1][2], n), *pack(timed[n:], max_words, max_len)]

@@ -60,8 +60,25 @@ def test_resplit_examples(spark):
     assert run([[V] * 600, [S] * 600, [S] * 600, [S] * 600]) == []
 
 
+def test_stats_and_ratio(spark):
+    frames = frames_df(spark, {1: [V] * 501 + [S] * 20 + [V] * 10, 2: [S] * 30})
+    stricter = [frames_df(spark, {1: [V] * 501 + [S] * 30}, level) for level in (1, 2, 3)]
+    every = frames.union(frames)
+    for more in stricter:
+        every = every.union(more)
+    # The long segment ends at the sixth silent frame, which is frame 506.
+    rows = segment.segment_stats(segment.segment_recordings(every)).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 506 * 30 + 14 * 30, 506 * 30, 1, 3)]
+    ratios = {(r.audio_id, r.level): (r.frames, r.speech_frames, r.ratio) for r in segment.speech_ratio(every).collect()}
+    assert ratios[1, 0] == (531, 511, 511 / 531) and ratios[2, 0] == (30, 0, 0.0)
+
+
+def test_no_frames(spark):
+    assert segment.segment_recordings(frames_df(spark, {1: [V]}).limit(0)).count() == 0
+
+
 def _by_recording(spark, root):
-    rows = segment.distinct_frames(Tables(spark, root).vad_frames).collect()
+    rows = Tables(spark, root).vad_frames.distinct().collect()
     levels = defaultdict(lambda: defaultdict(dict))
     for r in rows:
         levels[r.audio_id][r.level][r.frame_idx] = r.is_speech
