@@ -1,14 +1,14 @@
-"""Acoustic models over speech segments, behind a small backend interface.
+"""Acoustic models over speech segments.
 
-A backend maps one segment's 16 kHz mono PCM to per-step logits over a
-model's vocabulary.  It is built once per Python worker and applied to
-every segment of a recording in one pass.  The default ``ToneModel`` is a
-deterministic stand-in that reads one pure tone per token; it does not
-recognise speech.  ``OnnxModel`` runs an exported network with onnxruntime.
+A model maps one segment's 16 kHz mono PCM to per-step logits over its
+vocabulary.  The caller supplies a function that makes it; every Python worker
+calls that once and applies the model to one segment at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,51 +17,8 @@ from pyspark.sql import types as T
 
 from corpusmill.session import ensure_importable
 
-STEP_SAMPLES = 320  # 20 ms at 16 kHz
-TONE_BASE_HZ = 200.0
-TONE_SPACING_HZ = 100.0
-SILENCE_DBFS = -45.0
-
-
-class ToneModel:
-    """Token k (k >= 1) is a pure tone at ``200 + 100 k`` Hz; silence is the blank (id 0)."""
-
-    def __init__(self, vocab_size: int):
-        self.vocab_size = vocab_size
-        self.freqs = TONE_BASE_HZ + TONE_SPACING_HZ * np.arange(vocab_size)
-
-    def __call__(self, pcm: bytes) -> np.ndarray:
-        x = np.frombuffer(pcm[: len(pcm) // 2 * 2], dtype="<i2").astype(np.float64) / 32768.0
-        steps = len(x) // STEP_SAMPLES
-        out = np.full((steps, self.vocab_size), -10.0, dtype=np.float32)
-        if steps == 0:
-            return out
-        frames = x[: steps * STEP_SAMPLES].reshape(steps, STEP_SAMPLES)
-        level = 20 * np.log10(np.maximum(np.sqrt((frames ** 2).mean(axis=1)), 1e-10))
-        spectrum = np.abs(np.fft.rfft(frames * np.hanning(STEP_SAMPLES), axis=1))
-        peak_hz = spectrum.argmax(axis=1) * 16000.0 / STEP_SAMPLES
-        voiced = level >= SILENCE_DBFS
-        distance = (peak_hz[:, None] - self.freqs[None, :]) / TONE_SPACING_HZ
-        scores = (5.0 - distance ** 2).astype(np.float32)
-        scores[:, 0] = -10.0
-        out[voiced] = scores[voiced]
-        out[~voiced, 0] = 5.0
-        return out
-
-
-class OnnxModel:
-    """An exported acoustic network: input ``float32[1, samples]``, output ``[1, steps, vocab]``."""
-
-    def __init__(self, path: str):
-        import onnxruntime
-
-        self.session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
-        self.input = self.session.get_inputs()[0].name
-
-    def __call__(self, pcm: bytes) -> np.ndarray:
-        x = np.frombuffer(pcm[: len(pcm) // 2 * 2], dtype="<i2").astype(np.float32)[None, :] / 32768.0
-        return self.session.run(None, {self.input: x})[0][0]
-
+#: Makes a model: PCM bytes in, an array of steps by tokens out.
+ModelFactory = Callable[[], Callable[[bytes], np.ndarray]]
 
 LOGITS = T.StructType([
     T.StructField("audio_id", T.LongType()), T.StructField("segment_idx", T.IntegerType()),
@@ -73,38 +30,26 @@ _LOGITS_ARROW = pa.schema([("audio_id", pa.int64()), ("segment_idx", pa.int32())
                            ("logits", pa.list_(pa.list_(pa.float32())))])
 
 
-def acoustic_logits(segments: DataFrame, pcm16: DataFrame, model_name: str, vocab_size: int,
-                    backend_factory=None) -> DataFrame:
+def acoustic_logits(segments: DataFrame, pcm16: DataFrame, model_name: str, make_model: ModelFactory) -> DataFrame:
     """Per-step logits of every segment, computed from its recording's PCM.
 
     A recording's segments are collected into one small list and joined once
-    to its PCM; the worker slices each segment from a memoryview.
+    to its PCM.  Logits leave the worker segment by segment.
     """
     ensure_importable(segments.sparkSession)
-    factory = backend_factory or (lambda: ToneModel(vocab_size))
     spans = segments.groupBy("audio_id").agg(
         F.collect_list(F.struct("segment_idx", "start_ms", "end_ms")).alias("_segments"))
     joined = spans.join(pcm16.where(F.col("pcm").isNotNull()).select("audio_id", "pcm"), "audio_id", "inner")
-    joined = joined.repartition(segments.sparkSession.sparkContext.defaultParallelism, "audio_id")
 
     def run(batches):
-        model = factory()
+        model = make_model()
         for batch in batches:
-            ids = batch.column("audio_id").to_pylist()
-            pcms = batch.column("pcm")
-            segs = batch.column("_segments").to_pylist()
-            out = {f.name: [] for f in LOGITS.fields}
-            for i, audio_id in enumerate(ids):
-                view = memoryview(pcms[i].as_buffer())
-                for s in segs[i]:
-                    lo, hi = s["start_ms"] * 32, s["end_ms"] * 32
-                    logits = model(view[lo:hi].tobytes())
-                    out["audio_id"].append(audio_id)
-                    out["segment_idx"].append(s["segment_idx"])
-                    out["start_ms"].append(s["start_ms"])
-                    out["end_ms"].append(s["end_ms"])
-                    out["model_name"].append(model_name)
-                    out["logits"].append(np.asarray(logits, dtype=np.float32).tolist())
-            yield pa.RecordBatch.from_pydict(out, schema=_LOGITS_ARROW)
+            for audio_id, found, pcm in zip(*(batch.column(c) for c in ("audio_id", "_segments", "pcm"))):
+                sound = memoryview(pcm.as_buffer())
+                for s in found.as_py():
+                    logits = np.asarray(model(sound[s["start_ms"] * 32:s["end_ms"] * 32].tobytes()), np.float32)
+                    yield pa.RecordBatch.from_pylist(
+                        [{"audio_id": audio_id.as_py(), **s, "model_name": model_name, "logits": logits.tolist()}],
+                        schema=_LOGITS_ARROW)
 
     return joined.mapInArrow(run, LOGITS)

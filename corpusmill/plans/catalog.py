@@ -49,11 +49,15 @@ def upsert_sources(spark: SparkSession, root: str, scan_ts=None) -> DataFrame:
     return store.read()
 
 
-def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every scan to the catalog, publish the new snapshot and return it."""
+def refresh_catalog(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply every scan to the catalog, publish the new snapshot and return it.
+
+    With a ``work`` folder of an earlier run, its catalog is the one refreshed.
+    """
     t = Tables(spark, root)
-    store = CatalogStore(spark, run_dir(spark, "catalog"))
-    store.publish(ops.refresh_catalog(t.media_files, t.audio_files))
+    store = CatalogStore(spark, work or run_dir(spark, "catalog"))
+    current = store.read()
+    store.publish(ops.refresh_catalog(t.media_files, t.audio_files if current is None else current))
     return store.read()
 
 

@@ -1,4 +1,4 @@
-"""Model jobs: language identification of transcripts, decoding, acoustic model and full transcription."""
+"""Model jobs: language identification of transcripts, beam search and the full build."""
 
 from __future__ import annotations
 
@@ -21,19 +21,6 @@ def ctc_beam_decode(spark: SparkSession, root: str) -> DataFrame:
     return decode.ctc_beam_decode(Tables(spark, root).segment_logits)
 
 
-def acoustic_logits(spark: SparkSession, root: str) -> DataFrame:
-    """Logits of the stand-in acoustic model over the speech segments of every stored recording."""
-    t = Tables(spark, root)
-    return pipeline.segment_logits_of(t.recordings, t.vocabulary)
-
-
-def transcribe_recordings(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Clip rows for the catalogued recordings the model has not transcribed yet."""
-    t = Tables(spark, root)
-    todo = pipeline.pending_recordings(t.audio_files, t.clips, t.recordings, model_name)
-    return pipeline.transcribe(todo, t.vocabulary, t.clips, model_name)
-
-
-def build_corpus(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """The full build in a fresh work folder; returns the corpus report."""
-    return pipeline.build_corpus(spark, Tables(spark, root), run_dir(spark, "build"), model_name)
+def build_corpus(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
+    """The full build but for transcription, which needs a model; returns the corpus report."""
+    return pipeline.build_corpus(spark, Tables(spark, root), work or run_dir(spark, "build"), model_name)

@@ -24,6 +24,7 @@ from corpusmill.schemas import CLIP_COLUMNS
 from corpusmill.session import ensure_checkpoint_dir, ensure_importable
 from corpusmill.sources import clip_table
 from corpusmill.sources.catalog_store import CatalogStore
+from corpusmill.sources.snapshots import Versions
 
 _IDS = T.StructType([T.StructField("audio_source_id", T.LongType()), T.StructField("clip_seq", T.IntegerType()),
                      T.StructField("clip_id", T.StringType())])
@@ -56,20 +57,14 @@ def pcm_clip_ids(clips: DataFrame, pcm16: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, _IDS)
 
 
-def vocabulary_size(vocabulary: DataFrame, model_name: str) -> int:
-    """Output size of a model: its largest token id plus one (a single scalar)."""
-    return int(vocabulary.where(F.col("model_name") == model_name).agg(F.max("token_id")).first()[0]) + 1
-
-
-def transcribe(recordings: DataFrame, vocabulary: DataFrame, labelled: DataFrame, model_name: str = DEFAULT_MODEL,
-               model_version: str = "stand-in", backend_factory=None) -> DataFrame:
+def transcribe(recordings: DataFrame, vocabulary: DataFrame, labelled: DataFrame, make_model: acoustic.ModelFactory,
+               model_version: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Timed, scored, language-tagged clip rows of the given recordings."""
     ensure_checkpoint_dir(recordings.sparkSession)
     pcm = audio.normalize_audio(recordings).where(F.col("pcm").isNotNull()).checkpoint()
     flags = audio.flag_speech(pcm)
     segments = segment.segment_recordings(flags)
-    logits = acoustic.acoustic_logits(segments, pcm, model_name, vocabulary_size(vocabulary, model_name),
-                                      backend_factory)
+    logits = acoustic.acoustic_logits(segments, pcm, model_name, make_model)
     beams = decode.ctc_beam_decode(logits).checkpoint()
     clips = align.clips_from_beams(beams, vocabulary).checkpoint()
     ids = pcm_clip_ids(clips, pcm)
@@ -88,17 +83,37 @@ def pending_recordings(sources: DataFrame, clips: DataFrame, recordings: DataFra
     return recordings.join(pending, "audio_id", "left_semi")
 
 
+def transcribe_pending(spark: SparkSession, tables, sources: DataFrame, table: str, make_model: acoustic.ModelFactory,
+                       model_version: str, model_name: str = DEFAULT_MODEL, per_commit: int = 1000) -> None:
+    """Transcribe pending recordings and append their clips, about ``per_commit`` recordings at a time.
+
+    What was appended before a failure stays, and the next run goes on from there.  A group's name follows from
+    its recordings, so none is appended twice.
+    """
+    clips = clip_table.read_clip_table(spark, table)
+    todo = pending_recordings(sources, clips, tables.recordings.select("audio_id"), model_name).distinct().checkpoint()
+    groups = -(-todo.count() // per_commit)
+    for k in range(groups):
+        group = todo.where(F.pmod(F.xxhash64("audio_id"), F.lit(groups)) == k)
+        name = group.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("audio_id", F.lit(model_version)))).first()
+        rows = transcribe(tables.recordings.join(group, "audio_id", "left_semi"), tables.vocabulary, clips, make_model,
+                          model_version, model_name)
+        clip_table.append_batch(rows, table, f"recordings-{name[0]}-{name[1]}")
+
+
 def build_corpus(spark: SparkSession, tables, work: str, model_name: str = DEFAULT_MODEL,
-                 model_version: str = "stand-in", backend_factory=None) -> DataFrame:
+                 make_model: acoustic.ModelFactory | None = None, model_version: str | None = None) -> DataFrame:
     """One resumable build: plan fetches, refresh the catalog, transcribe what is pending,
-    append the new clips as one batch, publish the three exports and return the report.
+    publish the three exports and return the report.
 
-    Rerunning with the same ``work`` folder reuses the published catalog and
-    clip table: the finished recordings are no longer pending, and a batch
-    already appended is not appended again.
+    Without an acoustic model recordings stay pending and every other step
+    runs.  Rerunning with the same ``work`` folder goes on from its catalog
+    and clip table.
     """
-    plan = catalog.plan_downloads(tables.channel_manifest, tables.channel_listing, tables.download_archive)
-    plan.write.mode("ignore").parquet(f"{work}/fetch_plan")
+    plans = Versions(spark, f"{work}/fetch_plan")
+    version, path = plans.new_path()
+    catalog.plan_downloads(tables.channel_manifest, tables.channel_listing, tables.download_archive).write.parquet(path)
+    plans.publish(version)
 
     store = CatalogStore(spark, f"{work}/catalog")
     base = store.read()
@@ -107,22 +122,10 @@ def build_corpus(spark: SparkSession, tables, work: str, model_name: str = DEFAU
 
     table = f"{work}/clip_table"
     clip_table.append_batch(tables.clips, table, "initial")
-    clips = clip_table.read_clip_table(spark, table)
-    todo = pending_recordings(sources, clips, tables.recordings, model_name)
-    new = transcribe(todo, tables.vocabulary, clips, model_name, model_version, backend_factory)
-    clip_table.append_batch(new, table, f"run-{store.current_version()}")
+    if make_model:
+        ensure_checkpoint_dir(spark)
+        transcribe_pending(spark, tables, sources, table, make_model, model_version, model_name)
     clips = clip_table.read_clip_table(spark, table)
 
     export_corpus(clips, sources, f"{work}/exports", model_name)
     return report.corpus_summary(clips, sources, model_name)
-
-
-def segment_logits_of(recordings: DataFrame, vocabulary: DataFrame, model_name: str = DEFAULT_MODEL,
-                      backend_factory=None) -> DataFrame:
-    """Acoustic-model logits of every speech segment found in the recordings."""
-    ensure_checkpoint_dir(recordings.sparkSession)
-    pcm = audio.normalize_audio(recordings).where(F.col("pcm").isNotNull()).checkpoint()
-    segments = segment.segment_recordings(audio.flag_speech(pcm))
-    return acoustic.acoustic_logits(segments, pcm, model_name, vocabulary_size(vocabulary, model_name),
-                                    backend_factory)
-

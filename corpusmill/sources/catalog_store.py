@@ -1,71 +1,44 @@
 """Versioned catalog snapshots with an atomic switch.
 
-Plain Parquet has no MERGE, so an update writes the whole new catalog to a
-fresh snapshot folder and then publishes a small pointer file naming it.
-Pointer files are written under a temporary name and renamed to a new,
-later-sorting name, so the switch is one atomic rename and nothing is
-overwritten or deleted.  Readers follow the latest pointer and see either the
-old or the new catalog, never a half-written one.
+Plain Parquet has no MERGE, so an update writes the whole new catalog and then
+makes it current.  An update that changes no row leaves the old one current.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill import schemas
+from corpusmill.sources.snapshots import Versions
 
 
 class CatalogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _pointer_dir(self) -> str:
-        return self.root + "/pointers"
+        self._versions = Versions(spark, root)
 
     def current_version(self) -> str | None:
-        folder = self._Path(self._pointer_dir())
-        if not self._fs.exists(folder):
-            return None
-        names = [st.getPath().getName() for st in self._fs.listStatus(folder)]
-        names = sorted(n for n in names if not n.startswith("_"))
-        if not names:
-            return None
-        stream = self._fs.open(self._Path(f"{self._pointer_dir()}/{names[-1]}"))
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine().strip()
-        finally:
-            stream.close()
+        """The folder of the current snapshot."""
+        return self._versions.current()
 
-    def snapshot_path(self, version: str) -> str:
-        return f"{self.root}/snapshots/{version}"
+    def _snapshot(self, path: str) -> DataFrame:
+        return self.spark.read.schema(schemas.AUDIO_FILES).parquet(path)
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.schema(schemas.AUDIO_FILES).parquet(self.snapshot_path(version))
+        path = self.current_version()
+        return None if path is None else self._snapshot(path)
+
+    def _contents(self, path: str) -> tuple:
+        """Number of rows and the sum of their hashes, whatever their order."""
+        row = F.xxhash64(*schemas.AUDIO_FILES.fieldNames()).cast("decimal(38,0)")
+        return tuple(self._snapshot(path).agg(F.count(F.lit(1)), F.sum(row)).first())
 
     def publish(self, catalog: DataFrame) -> str:
-        """Write ``catalog`` as a new snapshot, then switch readers to it."""
-        version = uuid.uuid4().hex
-        catalog.select(*schemas.AUDIO_FILES.fieldNames()).write.mode("errorifexists").parquet(
-            self.snapshot_path(version))
-        name = f"{time.time_ns():020d}-{version}"
-        tmp = self._Path(f"{self._pointer_dir()}/_{name}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(version.encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, self._Path(f"{self._pointer_dir()}/{name}")):
-            raise RuntimeError(f"could not publish catalog snapshot {version}")
-        return version
+        """Write ``catalog`` as a new snapshot and switch readers to it if any row changed."""
+        before = self.current_version()
+        version, path = self._versions.new_path()
+        catalog.select(*schemas.AUDIO_FILES.fieldNames()).write.parquet(path)
+        if before and self._contents(before) == self._contents(path):
+            return before
+        return self._versions.publish(version)

@@ -67,5 +67,5 @@ def test_moved_file_and_repeated_key(spark, tmp_path):
     store.publish(catalog.refresh_catalog(media, cat, run_ts=run_ts()))
     first = store.current_version()
     store.publish(catalog.refresh_catalog(media, store.read(), run_ts=run_ts()))
-    assert store.current_version() != first
+    assert store.current_version() == first
     assert store.read().count() == len(out)

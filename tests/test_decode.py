@@ -1,11 +1,11 @@
-"""Beam search against exhaustive CTC, and the stand-in acoustic model on synthetic tones."""
+"""Beam search against exhaustive CTC, and a tone-reading test model."""
 
 import itertools
 import struct
 
 import numpy as np
 
-from corpusmill.operators.acoustic import ToneModel
+from tests.tones import ToneModel
 from corpusmill.operators.decode import log_softmax, prefix_beam_search
 
 
