@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill.operators import align, decode
+from corpusmill.schemas import CLIPS
+from corpusmill.session import run_dir
+from corpusmill.sources import clip_table
 from corpusmill.sources.tables import Tables
 
 
@@ -32,9 +36,17 @@ def beam_texts(spark: SparkSession, root: str) -> DataFrame:
     return align.beam_texts(t.beam_results, t.vocabulary)
 
 
-def clips_from_beams(spark: SparkSession, root: str) -> DataFrame:
+def clips_from_beams(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append the clips of all decoded segments to a clip table as one batch and return them as read back.
+
+    What beams cannot tell, such as ``clip_id``, stays NULL in the table.
+    """
     t = Tables(spark, root)
-    return align.clips_from_beams(t.beam_results, t.vocabulary)
+    clips = align.clips_from_beams(t.beam_results, t.vocabulary)
+    table = work or run_dir(spark, "beam_clips")
+    unknown = {f.name: F.lit(None).cast(f.dataType) for f in CLIPS.fields if f.name not in clips.columns}
+    clip_table.append_batch(clips.withColumns(unknown), table, "beams")
+    return clip_table.read_clip_table(spark, table).select(*clips.columns)
 
 
 def ctc_greedy_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -12,10 +12,10 @@ from corpusmill.sources.tables import Tables, table_path
 from corpusmill.sources.tsv import read_tsv, write_tsv
 
 
-def export_corpus(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL) -> DataFrame:
-    """Publish the all, good and deduplicated exports; rows and seconds per dataset."""
+def export_corpus(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
+    """Publish the all, good and deduplicated exports, which replace earlier ones in ``work``; rows and seconds per dataset."""
     t = Tables(spark, root)
-    summary, _ = export.export_corpus(t.clips, t.audio_files, run_dir(spark, "exports"), pattern)
+    summary, _ = export.export_corpus(t.clips, t.audio_files, work or run_dir(spark, "exports"), pattern)
     return summary
 
 
@@ -42,9 +42,9 @@ def append_clips(spark: SparkSession, root: str) -> DataFrame:
     return clip_table.read_clip_table(spark, table)
 
 
-def ingest_clips(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the clips table as a raw batch: good rows appended, bad ones quarantined."""
-    base = run_dir(spark, "ingest")
+def ingest_clips(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Validate the clips table as a raw batch: good rows appended, bad ones quarantined, once per ``work`` folder."""
+    base = work or run_dir(spark, "ingest")
     raw = Tables(spark, root).clips
     batch_id = table_path(root, "clips").replace("/", "_").replace("=", "_")
     return clip_table.ingest(raw, base + "/clips", base + "/quarantine", batch_id)

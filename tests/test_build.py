@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark import cloudpickle
 
-from corpusmill.plans import pipeline
+from corpusmill.operators import align
+from corpusmill.plans import decoding, export, pipeline
 from corpusmill.plans.models import build_corpus
 from corpusmill.schemas import AUDIO_FILES, RECORDINGS, VOCABULARY
 from corpusmill.sources.clip_table import append_batch, read_clip_table
@@ -47,3 +48,13 @@ def test_pending_recordings_are_transcribed_once(spark, odd, tmp_path):
         assert [(r.audio_source_id, r.transcript) for r in clips.where("model_name = 'tones'").orderBy(
             "audio_source_id").collect()] == [(-2, "ab ca"), (-1, "ab ca")]
         assert clips.count() == before + 2
+
+
+def test_repeated_writes_change_nothing(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    for job in (decoding.clips_from_beams, export.export_corpus, export.ingest_clips):
+        work = str(tmp_path / job.__name__)
+        first = _rows(job(spark, odd, work=work))
+        assert first and _rows(job(spark, odd, work=work)) == first
+    clips = decoding.clips_from_beams(spark, odd, work=str(tmp_path / "clips_from_beams"))
+    assert _rows(clips) == _rows(align.clips_from_beams(t.beam_results, t.vocabulary))
