@@ -7,6 +7,8 @@ per row, so segments decode in parallel across the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,6 +41,9 @@ def ctc_greedy_decode(segment_logits: DataFrame, vocabulary: DataFrame) -> DataF
     return seg.select("audio_id", "segment_idx", F.trim(text).alias("text"))
 
 
+#: What a token adds to the log-probability of the tokens before it, for example by a language model.
+Scorer = Callable[[tuple[int, ...], int], float]
+
 BEAM_WIDTH = 10
 TOP_TOKENS = 40
 
@@ -48,42 +53,54 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - top - np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
 
 
-def prefix_beam_search(logits: np.ndarray, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS, blank: int = BLANK_ID):
-    """CTC prefix beam search without a language model.
+def prefix_beam_search(logits: np.ndarray, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS, blank: int = BLANK_ID,
+                       scorer: Scorer | None = None):
+    """CTC prefix beam search.
 
     Returns up to ``width`` beams ``(tokens, steps, logp)``, best first;
     ``steps`` holds the time step at which each token was emitted.  Only the
-    ``top_k`` most likely tokens of each step are expanded.
+    ``top_k`` most likely tokens of each step are expanded.  ``scorer`` gives
+    what a token adds to the score of the tokens before it.
     """
-    neg = -np.inf
     logp = log_softmax(np.asarray(logits, dtype=np.float64)) if len(logits) else np.zeros((0, 1))
-    beams = {(): [0.0, neg, ()]}
-    for t in range(logp.shape[0]):
-        row = logp[t]
-        cand = np.argsort(-row, kind="stable")[:top_k]
-        nxt: dict = {}
-        for prefix, (pb, pnb, steps) in beams.items():
-            total = np.logaddexp(pb, pnb)
-            for c in cand:
-                c = int(c)
-                p = row[c]
-                if c == blank:
-                    entry = nxt.setdefault(prefix, [neg, neg, steps])
-                    entry[0] = np.logaddexp(entry[0], total + p)
-                    continue
-                new = prefix + (c,)
-                entry = nxt.setdefault(new, [neg, neg, steps + (t,)])
-                if prefix and prefix[-1] == c:
-                    entry[1] = np.logaddexp(entry[1], pb + p)
-                    same = nxt.setdefault(prefix, [neg, neg, steps])
-                    same[1] = np.logaddexp(same[1], pnb + p)
-                else:
-                    entry[1] = np.logaddexp(entry[1], total + p)
-        ranked = sorted(nxt.items(), key=lambda kv: (-np.logaddexp(kv[1][0], kv[1][1]), kv[0]))
-        beams = dict(ranked[:width])
-    out = [(list(k), list(v[2]), float(np.logaddexp(v[0], v[1]))) for k, v in beams.items()]
-    out.sort(key=lambda b: (-b[2], b[0]))
-    return out
+    beams = [((), ())]
+    # Log-probability of each beam ending in a blank and in its last token.
+    in_blank, in_token = np.zeros(1), np.full(1, -np.inf)
+    for t, row in enumerate(logp):
+        likely = np.argsort(-row, kind="stable")[:top_k]
+        tokens = likely[likely != blank]
+        last = np.array([prefix[-1] if prefix else blank for prefix, _ in beams])
+        total = np.logaddexp(in_blank, in_token)
+
+        # A repeated token counts anew only after a blank.
+        grown = np.where(tokens == last[:, None], in_blank[:, None], total[:, None]) + row[tokens]
+        if scorer:
+            grown += [[scorer(prefix, int(token)) for token in tokens] for prefix, _ in beams]
+        stay_blank = total + (row[blank] if blank in likely else -np.inf)
+        stay_token = np.where(np.isin(last, tokens), in_token + row[last], -np.inf)
+        place = {prefix: i for i, (prefix, _) in enumerate(beams)}
+        for i, (prefix, _) in enumerate(beams):
+            before = place.get(prefix[:-1]) if prefix else None
+            if before is not None:
+                at = np.flatnonzero(tokens == prefix[-1])
+                stay_token[i] = np.logaddexp.reduce([stay_token[i], *grown[before, at]])
+                grown[before, at] = -np.inf
+
+        scores = np.concatenate([np.logaddexp(stay_blank, stay_token), grown.ravel()])
+        least = np.partition(scores, -width)[-width] if len(scores) > width else -np.inf
+        found = []
+        for k in np.flatnonzero((scores >= least) & (scores > -np.inf)):
+            if k < len(beams):
+                found.append((-scores[k], *beams[k], stay_blank[k], stay_token[k]))
+            else:
+                i, c = divmod(k - len(beams), len(tokens))
+                prefix, steps = beams[i]
+                found.append((-scores[k], (*prefix, int(tokens[c])), (*steps, t), -np.inf, scores[k]))
+        found = sorted(found)[:width]
+        beams = [(prefix, steps) for _, prefix, steps, _, _ in found]
+        in_blank, in_token = (np.array([beam[k] for beam in found]) for k in (3, 4))
+    return [(list(prefix), list(steps), float(score))
+            for (prefix, steps), score in zip(beams, np.logaddexp(in_blank, in_token))]
 
 
 _BEAMS = T.StructType([
@@ -96,14 +113,14 @@ _BEAMS = T.StructType([
 ])
 
 
-def _decode_batches(width: int, top_k: int):
+def _decode_batches(width: int, top_k: int, scorer: Scorer | None):
     def run(pdf_iter):
         for pdf in pdf_iter:
             rows = []
             for r in pdf.itertuples(index=False):
                 steps = [np.asarray(s, dtype=np.float64) for s in r.logits] if r.logits is not None else []
                 mat = np.vstack(steps) if steps else np.zeros((0, 1))
-                beams = prefix_beam_search(mat, width, top_k)
+                beams = prefix_beam_search(mat, width, top_k, scorer=scorer)
                 worst = min((b[2] for b in beams), default=0.0)
                 rows.append((r.audio_id, r.segment_idx, r.start_ms, r.end_ms, r.model_name, len(steps),
                              [{"tokens": b[0], "steps": b[1], "score": b[2] - worst} for b in beams]))
@@ -111,7 +128,8 @@ def _decode_batches(width: int, top_k: int):
     return run
 
 
-def ctc_beam_decode(segment_logits: DataFrame, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS) -> DataFrame:
+def ctc_beam_decode(segment_logits: DataFrame, width: int = BEAM_WIDTH, top_k: int = TOP_TOKENS,
+                    scorer: Scorer | None = None) -> DataFrame:
     """Beam-search decoding of each segment's logits into ranked beams.
 
     Scores are each beam's log-probability minus the worst kept beam's, so
@@ -120,7 +138,5 @@ def ctc_beam_decode(segment_logits: DataFrame, width: int = BEAM_WIDTH, top_k: i
     spark = segment_logits.sparkSession
     ensure_importable(spark)
     cols = segment_logits.select("audio_id", "segment_idx", "start_ms", "end_ms", "model_name", "logits")
-    # Decoding is CPU-bound per segment, so segments are spread evenly over
-    # all task slots first; a fixed partition count is kept as it is by AQE.
-    spread = cols.repartition(spark.sparkContext.defaultParallelism, "audio_id", "segment_idx")
-    return spread.mapInPandas(_decode_batches(width, top_k), _BEAMS)
+    # Decoding takes long for each segment, so segments are first dealt out evenly.
+    return cols.repartition("audio_id", "segment_idx").mapInPandas(_decode_batches(width, top_k, scorer), _BEAMS)

@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/corpusmill_work"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark finds it on, also where it names none."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

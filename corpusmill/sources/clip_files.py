@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.functions.wav import wav_bytes
 from corpusmill.operators.audio import clip_audio_ids, cut_clips
-from corpusmill.session import ensure_importable
+from corpusmill.session import ensure_importable, full_path
 
 MANIFEST = T.StructType([
     T.StructField("clip_id", T.StringType()), T.StructField("path", T.StringType()),
@@ -29,14 +30,10 @@ def _writer(out_dir: str, encode, extension: str):
     def write(batches):
         import pyarrow.fs as pafs
 
-        from urllib.parse import urlparse
-
         if out_dir.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), urlparse(out_dir).path
-        elif "://" in out_dir:
-            fs, base = pafs.FileSystem.from_uri(out_dir)
+            fs, base = pafs.LocalFileSystem(), re.sub("^file:/*", "/", out_dir)
         else:
-            fs, base = pafs.LocalFileSystem(), out_dir
+            fs, base = pafs.FileSystem.from_uri(out_dir)
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             paths, sizes = [], []
@@ -81,4 +78,4 @@ def write_clip_files(clips: DataFrame, recordings: DataFrame, out_dir: str, patt
     keyed = slim.join(reps, ["audio_source_id", "model_name", "clip_seq"], "inner").select(
         "audio_source_id", "model_name", "clip_seq", "start_time", "end_time", "clip_id")
     chosen = cut_clips(keyed, recordings, "%", _chosen_row, _CHOSEN, extra=("clip_id",))
-    return chosen.mapInPandas(_writer(out_dir, encode, extension), MANIFEST)
+    return chosen.mapInPandas(_writer(full_path(clips.sparkSession, out_dir), encode, extension), MANIFEST)
