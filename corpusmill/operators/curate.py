@@ -137,3 +137,24 @@ def orphan_clips(clips: DataFrame, sources: DataFrame) -> DataFrame:
 
 def clip_table_columns(df: DataFrame) -> DataFrame:
     return df.select(*CLIP_COLUMNS)
+
+
+def reuploaded_recordings(clips: DataFrame, most: int = 20, least_share: float = 0.5) -> DataFrame:
+    """Pairs of recordings that share at least ``least_share`` of the smaller one's clip audio.
+
+    Audio heard in more than ``most`` recordings, such as station idents, says
+    nothing about two of them and is left out first, so a clip makes a bounded
+    number of pairs.
+    """
+    heard = clips.select(F.col("audio_source_id").alias("audio_id"), "clip_id").distinct()
+    rare = heard.groupBy("clip_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= most).select("clip_id")
+    sets = heard.join(rare, "clip_id")
+    sizes = sets.groupBy("audio_id").agg(F.count(F.lit(1)).alias("size"))
+    a, b = (sets.withColumnRenamed("audio_id", f"audio_id_{side}") for side in "ab")
+    shared = a.join(b, "clip_id").where("audio_id_a < audio_id_b").groupBy("audio_id_a", "audio_id_b").agg(
+        F.count(F.lit(1)).alias("shared"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("audio_id").alias(f"audio_id_{side}"), F.col("size").alias(f"_{side}")),
+                             f"audio_id_{side}")
+    return shared.select("audio_id_a", "audio_id_b", "shared", (F.col("shared") / F.least("_a", "_b")).alias("share")).where(
+        F.col("share") >= least_share)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.binding import let
+from corpusmill.functions.matching import is_blank
 
 NGRAM_SIZES = (2, 3)
 RELIABLE_PROBABILITY = 0.7
@@ -96,3 +97,27 @@ def detect_language(clips: DataFrame, labelled: DataFrame | None = None) -> Data
     keyed = clips.select("audio_source_id", "model_name", "clip_seq", "transcript").dropDuplicates(
         ["audio_source_id", "model_name", "clip_seq"])
     return detect(keyed, model, ["audio_source_id", "model_name", "clip_seq"])
+
+
+def detect_held_out(clips: DataFrame, languages: tuple[str, ...] = ("cy", "en")) -> DataFrame:
+    """Tell ``languages`` apart on clips kept out of the learning, to measure how well that works.
+
+    A quarter of all clips, by the first digit of their audio's id, is for
+    testing; of these, transcripts that were also learned from are left out.
+    A transcript without any known n-gram gets the most frequent language.
+    """
+    key = ["audio_source_id", "model_name", "clip_seq"]
+    known = clips.where(F.col("language").isin(*languages) & ~is_blank("transcript")).select(
+        *key, "clip_id", "transcript", "language").dropDuplicates(key)
+    held_out = F.substring("clip_id", 1, 1).isin("0", "1", "2", "3")
+    learned = known.where(~held_out)
+    tests = known.where(held_out).drop("clip_id").join(learned.select("transcript"), "transcript", "left_anti")
+    seen, priors = fit(learned.select("transcript", "language"))
+    texts = tests.select("transcript", F.col("transcript").alias("text")).distinct()
+    found = detect(texts, (seen, priors), ["text"])
+    usual = priors.agg(F.max(F.struct("prior", "language"))).scalar()
+    unknown = F.col("found.language") == "und"
+    return tests.join(found.alias("found"), F.col("transcript") == F.col("text")).select(
+        *key, "transcript", tests["language"],
+        F.when(unknown, usual["language"]).otherwise(F.col("found.language")).alias("detected"),
+        F.when(unknown, F.exp(usual["prior"])).otherwise(F.col("language_probability")).alias("probability"))

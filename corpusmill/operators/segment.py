@@ -84,19 +84,25 @@ class Track:
             since = last[k] + 1
 
 
+def resplit(tracks: dict[int, Track], first: int = 0, deepest: int = DEEPEST_LEVEL,
+            max_ms: int = MAX_SEGMENT_MS) -> list[tuple[int, int, int]]:
+    """``(start_ms, end_ms, level)`` of one recording's segments in order, from its track at each level."""
+    none = Track(np.zeros(0, np.int64), np.zeros(0, bool))
+    kept, whole = [], tracks.get(first, none).segments()
+    for level in range(first, deepest + 1):
+        long = [(s, e) for s, e in whole if e - s > max_ms and level < deepest]
+        kept += [(s, e, level) for s, e in whole if e - s <= max_ms or level == deepest]
+        whole = [x for s, e in long for x in tracks.get(level + 1, none).between(s, e).segments()]
+    return sorted(kept)
+
+
 def _segment_levels(vad_frames: DataFrame, first: int, deepest: int, max_ms: int) -> DataFrame:
     """Segments of level ``first``; longer ones than ``max_ms`` give way to those found in them a level deeper."""
     ensure_importable(vad_frames.sparkSession)
 
     def segment(words: pd.DataFrame) -> pd.DataFrame:
         tracks = {level: Track.unpack(part) for level, part in words.groupby("level")}
-        none = Track(np.zeros(0, np.int64), np.zeros(0, bool))
-        kept, whole = [], [(s, e) for s, e in tracks.get(first, none).segments()]
-        for level in range(first, deepest + 1):
-            long = [(s, e) for s, e in whole if e - s > max_ms and level < deepest]
-            kept += [(s, e, level) for s, e in whole if e - s <= max_ms or level == deepest]
-            whole = [x for s, e in long for x in tracks.get(level + 1, none).between(s, e).segments()]
-        out = pd.DataFrame(sorted(kept), columns=["start_ms", "end_ms", "level"])
+        out = pd.DataFrame(resplit(tracks, first, deepest, max_ms), columns=["start_ms", "end_ms", "level"])
         return out.assign(audio_id=words["audio_id"].iloc[0], segment_idx=range(len(out)))
 
     wanted = vad_frames.where(F.col("level").between(first, deepest) & F.col("audio_id").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill.operators import audio
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_files
+from corpusmill.sources.snapshots import Versions
 from corpusmill.sources.tables import Tables
 
 
@@ -53,3 +54,28 @@ def write_clip_files(spark: SparkSession, root: str) -> DataFrame:
     manifest = clip_files.write_clip_files(t.clips, t.recordings, out + "/clips")
     manifest.write.parquet(out + "/manifest")
     return spark.read.parquet(out + "/manifest")
+
+
+def clip_sound_check(spark: SparkSession, root: str) -> DataFrame:
+    """Clips of the default model that are cut off, silent or too loud show in their samples, peak and level."""
+    t = Tables(spark, root)
+    return audio.clip_sound_check(t.clips, t.tone_recordings)
+
+
+def split_recordings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Cut recordings into speech segments for pre-training, without transcribing them.
+
+    ``work/clips`` receives a file for each distinct segment.  Each run adds a
+    version of the segments, the manifest of these files, and the recordings
+    that could not be used, to ``work/split``.
+    """
+    recordings = Tables(spark, root).recordings
+    out = work or run_dir(spark, "split")
+    versions = Versions(spark, out + "/split")
+    version, path = versions.new_path()
+    audio.split_recordings(recordings).write.parquet(path + "/segments")
+    segments = spark.read.parquet(path + "/segments")
+    clip_files.write_segment_files(segments, recordings, out + "/clips").write.parquet(path + "/manifest")
+    audio.unusable(recordings).write.parquet(path + "/unusable")
+    versions.publish(version)
+    return segments

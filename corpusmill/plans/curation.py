@@ -158,3 +158,8 @@ def model_comparison(spark: SparkSession, root: str, pattern_a: str = DEFAULT_MO
 
 def clip_word_counts(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL) -> DataFrame:
     return report.clip_word_counts(Tables(spark, root).clips, pattern)
+
+
+def reuploaded_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings uploaded more than once under different ids, found by the clip audio they share."""
+    return curate.reuploaded_recordings(Tables(spark, root).clips)

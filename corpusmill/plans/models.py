@@ -16,6 +16,11 @@ def detect_language(spark: SparkSession, root: str) -> DataFrame:
     return language.detect_language(Tables(spark, root).clips)
 
 
+def detect_language_heldout(spark: SparkSession, root: str) -> DataFrame:
+    """Welsh and English told apart on clips kept out of the learning."""
+    return language.detect_held_out(Tables(spark, root).clips)
+
+
 def ctc_beam_decode(spark: SparkSession, root: str) -> DataFrame:
     """Ranked beams (width 10, top 40 tokens per step) of every stored segment's logits."""
     return decode.ctc_beam_decode(Tables(spark, root).segment_logits)

@@ -120,6 +120,7 @@ TABLES = {
     "media_files": MEDIA_FILES,
     "audio_files": AUDIO_FILES,
     "recordings": RECORDINGS,
+    "tone_recordings": RECORDINGS,
     "vad_frames": VAD_FRAMES,
     "beam_results": BEAM_RESULTS,
     "segment_logits": SEGMENT_LOGITS,

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.functions.wav import wav_bytes
-from corpusmill.operators.audio import clip_audio_ids, cut_clips
+from corpusmill.operators.audio import TARGET_RATE, clip_audio_ids, cut_clips
 from corpusmill.session import ensure_importable, full_path
+from corpusmill.sources.places import place
 
 MANIFEST = T.StructType([
     T.StructField("clip_id", T.StringType()), T.StructField("path", T.StringType()),
@@ -28,12 +29,7 @@ def _file_name(clip_id: str, extension: str) -> str:
 
 def _writer(out_dir: str, encode, extension: str):
     def write(batches):
-        import pyarrow.fs as pafs
-
-        if out_dir.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), re.sub("^file:/*", "/", out_dir)
-        else:
-            fs, base = pafs.FileSystem.from_uri(out_dir)
+        fs, base = place(out_dir)
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             paths, sizes = [], []
@@ -78,4 +74,20 @@ def write_clip_files(clips: DataFrame, recordings: DataFrame, out_dir: str, patt
     keyed = slim.join(reps, ["audio_source_id", "model_name", "clip_seq"], "inner").select(
         "audio_source_id", "model_name", "clip_seq", "start_time", "end_time", "clip_id")
     chosen = cut_clips(keyed, recordings, "%", _chosen_row, _CHOSEN, extra=("clip_id",))
-    return chosen.mapInPandas(_writer(full_path(clips.sparkSession, out_dir), encode, extension), MANIFEST)
+    return write_sounds(chosen, out_dir, encode, extension)
+
+
+def write_sounds(sounds: DataFrame, out_dir: str, encode=wav_bytes, extension: str = ".wav") -> DataFrame:
+    """Write the ``pcm`` of every row to a file named by its ``clip_id``; return the manifest."""
+    return sounds.mapInPandas(_writer(full_path(sounds.sparkSession, out_dir), encode, extension), MANIFEST)
+
+
+def write_segment_files(segments: DataFrame, recordings: DataFrame, out_dir: str) -> DataFrame:
+    """Write each distinct segment's sound once, like ``write_clip_files``."""
+    first = segments.groupBy("clip_id").agg(F.min(F.struct("audio_id", "segment_idx", "start_time", "end_time")).alias("_k"))
+    # Half a sample more keeps rounded seconds from falling just short of the sample they stand for.
+    bound = lambda name: (F.round(F.col(f"_k.{name}") * TARGET_RATE) + 0.5) / TARGET_RATE
+    spans = first.select(F.col("_k.audio_id").alias("audio_source_id"), F.lit("").alias("model_name"),
+                         F.col("_k.segment_idx").alias("clip_seq"), bound("start_time").alias("start_time"),
+                         bound("end_time").alias("end_time"), "clip_id")
+    return write_sounds(cut_clips(spans, recordings, "%", _chosen_row, _CHOSEN, extra=("clip_id",)), out_dir)
