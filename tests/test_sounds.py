@@ -59,3 +59,15 @@ def test_languages_are_told_apart_on_held_out_clips(spark, sf01, odd):
     assert found.where("detected NOT IN ('cy', 'en') OR probability IS NULL OR probability NOT BETWEEN 0 AND 1").isEmpty()
     assert found.groupBy("transcript").agg(F.countDistinct("detected", "probability").alias("n")).where("n > 1").isEmpty()
     assert language.detect_held_out(Tables(spark, odd).clips).where("detected IS NULL").isEmpty()
+
+
+def test_hours_and_yield_count_usable_recordings_only(spark):
+    sound = wav_bytes(b"\1\0" * 16000)
+    recordings = spark.createDataFrame([(1, sound), (2, sound), (3, wav_bytes(b"", 8000)), (4, None), (5, wav_bytes(b""))], RECORDINGS)
+    sources = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (5, "b")], "audio_id long, source_channel string")
+    assert {tuple(r) for r in audio.raw_audio_hours(recordings, sources).collect()} == {("a", 2, 2.0), ("b", 1, 0.0)}
+    clips = spark.createDataFrame(
+        [(i, "x", "t", 0.0, 0.25, 0.25, m, 0.9, "cy", True, 1.0, k, "1") for i, m, k in
+         [(1, "m", 0), (1, "M", 1), (1, "other", 2), (3, "m", 0), (5, "m", 0)]], CLIPS)
+    assert {tuple(r) for r in audio.corpus_yield(recordings, clips, "m").collect()} == {
+        (1, 1.0, 2, 0.5, 0.5), (2, 1.0, 0, 0.0, 0.0), (5, 0.0, 1, 0.25, None)}
