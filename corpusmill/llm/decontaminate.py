@@ -6,7 +6,11 @@ looks each run up among the items' runs and lays a window of the item's size
 over every match.  The windows' SimHash fingerprints are then looked up in an
 index of the items' fingerprints: two fingerprints within ``radius`` bits agree
 in at least one of radius + 1 blocks, so a join on equal blocks finds them all.
-What it finds counts as a leak if the exact similarity confirms it.
+
+A similar passage can have a distant fingerprint, for example if one of its
+words is repeated often.  So the index also holds each item's rarest runs, as
+many as a similar passage can lack and one more: it has at least one of them.
+What either way finds counts as a leak if the exact similarity confirms it.
 """
 
 from __future__ import annotations
@@ -58,6 +62,20 @@ def _similarity(a: Column, b: Column) -> Column:
     return let(a, lambda a: let(b, lambda b: let(shared(a, b), lambda n: n / (F.size(a) + F.size(b) - n))))
 
 
+def _least_shared(runs: Column, similarity: float) -> Column:
+    """How many of its runs a list shares at least with any list of that similarity; the margin is for rounding."""
+    return F.ceil(F.size(runs) * similarity - 1e-6).cast("int")
+
+
+def _rarest_runs(known: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """``known`` with each item's ``runs`` and, in ``rare``, those of them of which every similar passage has one."""
+    each = known.select("item_id", "item", F.explode(_runs(F.col("item"), shingle)).alias("run"))
+    ranked = (each.join(each.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("item_id", "item")
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("n", "run"))), lambda x: x["run"]).alias("runs")))
+    return ranked.withColumn("rare", F.array_distinct(
+        F.slice("runs", 1, F.size("runs") - _least_shared(F.col("runs"), similarity) + 1)))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8,
                radius: int = 15) -> DataFrame:
     """doc_id, item_id, similarity: each document and benchmark item that a passage of it repeats.
@@ -93,16 +111,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
                        .alias("window")))
     width = 64 // (radius + 1)
     part = lambda code, k: F.call_function("shiftright", code, k * width).bitwiseAND(F.lit((1 << width) - 1))
-    blocks = lambda code: F.posexplode(F.array(*(part(F.col(code), F.lit(k)) for k in range(radius + 1))))
-    index = (known.select("item_id", "item", F.size("item").alias("length"), _fingerprint(F.col("item")).alias("print"))
-             .select("*", blocks("print").alias("block", "value")))
-    near = (windows.withColumn("code", _fingerprint(F.col("window"))).select("*", blocks("code").alias("block", "value"))
-            .join(index, ["length", "block", "value"]).withColumn("differ", F.col("code").bitwiseXOR(F.col("print")))
-            .where(F.bit_count("differ") <= radius)
-            # A pair that agrees in several blocks counts at the first of them.
-            .where(~F.exists(F.sequence(F.lit(0), F.lit(radius)),
-                             lambda k: (k < F.col("block")) & (part(F.col("differ"), k) == 0))))
-    return (near.withColumn("similarity", _similarity(_runs(F.col("window"), shingle), _runs(F.col("item"), shingle)))
+    key = lambda block, value: F.struct(F.lit(block).alias("block"), value.alias("value"))
+    # Blocks are numbered from 0; word runs have the number -1.
+    keys = lambda code, runs: F.inline(F.concat(F.array(*(key(k, part(F.col(code), F.lit(k))) for k in range(radius + 1))),
+                                                F.transform(runs, lambda run: key(-1, run))))
+    index = (_rarest_runs(known, shingle, similarity)
+             .select("item_id", "runs", "rare", F.size("item").alias("length"), _fingerprint(F.col("item")).alias("print")))
+    rare = [r[0] for r in index.select(F.explode("rare")).distinct().limit(RUN_LIMIT + 1).collect()]
+    looked_up = F.array_distinct("held")
+    if len(rare) <= RUN_LIMIT:
+        looked_up = F.filter(looked_up, lambda run: run.isin(rare or [0]))
+    differ = F.bit_count("differ")
+    # A pair that agrees in several blocks or rare runs counts at the first of them.
+    first_block = ~F.exists(F.sequence(F.lit(0), F.lit(radius)), lambda k: (k < F.col("block")) & (part(F.col("differ"), k) == 0))
+    first_run = F.get(F.array_intersect("rare", "held"), F.lit(0)) == F.col("value")
+    enough = F.size("held") - F.size(F.array_except("held", "runs")) >= _least_shared(F.col("held"), similarity)
+    near = (windows.select("doc_id", "length", _fingerprint(F.col("window")).alias("code"), _runs(F.col("window"), shingle).alias("held"))
+            .select("*", keys("code", looked_up)).join(index.select("*", keys("print", F.col("rare"))), ["length", "block", "value"])
+            .withColumn("differ", F.col("code").bitwiseXOR(F.col("print")))
+            .where(F.when(F.col("block") >= 0, (differ <= radius) & first_block).otherwise((differ > radius) & first_run & enough)))
+    return (near.withColumn("similarity", _similarity(F.col("held"), F.col("runs")))
             .where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 

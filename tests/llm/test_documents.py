@@ -121,6 +121,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert got == {(20 + i, i) for i in range(5)} | {(30, 2)}
 
 
+def test_leaks_followed_by_a_repeated_word_are_found(spark):
+    items = [(i, prose(2000 + i, 220)) for i in range(12)]
+    cut = lambda text, n: " ".join(text.split()[:n])
+    docs = [(i, f"{prose(i, 30)} {cut(text, 200)} {'again ' * 60}") for i, text in items]
+    docs += [(100 + i, f"{prose(i, 30)} {cut(text, 180)} {'again ' * 60}") for i, text in items]
+    got = decontaminate.find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    # 196 of 216 runs are shared, so 236 are different in all.
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 6)) for r in got) == [(i, i, round(196 / 236, 6)) for i, _ in items]
+
+
 def test_mixing_meets_its_targets(spark):
     docs = [(i, ("tutu tyt ktk " if i % 4 else "zaza eze oho ") * (5 + i % 7)) for i in range(200)] + [(900, None)]
     known = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(50)], "doc_id long, domain string")
