@@ -3,15 +3,15 @@
 A text belongs to every domain to some degree: a naive Bayes classifier over
 letter frequencies, learned from labelled documents, gives its probabilities.
 Each document then gets a rate of at least 0, the number of times to use it on
-average, such that the expected tokens of every domain match the targets.  The
-rates start at 1 and follow the projected gradient of the squared miss, so they
-change no more than needed.  Only built-in functions run here.
+average, such that the expected tokens of every domain match the targets.  Of
+all such rates these have the least squared distance from 1, summed over tokens:
+1 less a price for each domain's share in the document, but at least 0.  Newton's
+method finds the prices.  Only built-in functions run on the documents.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +40,42 @@ def _table(rows: list[list[float]]) -> Column:
     return F.array(*(F.array(*map(F.lit, row)) for row in rows))
 
 
-def _rate(posterior: Column, moves: list[list[float]]) -> Column:
-    """A document's rate after projected steps: each takes its share of ``moves`` off, but none goes below 0."""
-    if not moves:
-        return F.lit(1.0)
-    return F.aggregate(_table(moves), F.lit(1.0), lambda r, m: F.greatest(F.lit(0.0), r - _dot(posterior, m)))
+def _rate(posterior: Column, prices: list[float]) -> Column:
+    return F.greatest(F.lit(0.0), 1 - _dot(posterior, F.array(*map(F.lit, prices))))
+
+
+def _moments(cells: DataFrame, prices: np.ndarray) -> np.ndarray:
+    """Sums of tokens * q * q' over the cells with a rate above 0, where q is 1 followed by the posterior."""
+    used = cells.where(_rate(F.col("p"), prices.tolist()) > 0).select("tokens", F.concat(F.array(F.lit(1.0)), "p").alias("q"))
+    pairs = (used.select("q", "tokens", F.posexplode("q").alias("a", "x")).where("x > 0")
+             .select("a", (F.col("tokens") * F.col("x")).alias("weight"), F.posexplode("q").alias("b", "y")).where("y > 0"))
+    sums = np.zeros((len(prices) + 1, len(prices) + 1))
+    for a, b, x in pairs.groupBy("a", "b").agg(F.sum(F.col("weight") * F.col("y"))).collect():
+        sums[a, b] = x
+    return sums
+
+
+def _solve(cells: DataFrame, tokens: int, want: dict[str, float], tolerance: float, steps: int) -> list[float]:
+    """The prices at which each domain's share of ``tokens`` is as wanted; an error if ``steps`` don't lead there."""
+    goal = np.array(list(want.values()))
+    prices, move, pace, slope, least = np.zeros(len(goal)), np.zeros(len(goal)), 1.0, 0.0, np.inf
+    for _ in range(steps):
+        trial = prices + pace * move
+        sums, rate = _moments(cells, trial) / tokens, np.r_[1.0, -trial]
+        # The prices are right where this convex function is least; its slope is the miss.
+        value = rate @ sums @ rate / 2 + goal @ trial
+        if value > least + 1e-4 * pace * slope:
+            pace /= 2
+            continue
+        prices, least, shares = trial, value, (sums @ rate)[1:]
+        if np.abs(shares - goal).max() <= tolerance:
+            return prices.tolist()
+        # Domains without any used tokens have no curvature.
+        bend = sums[1:, 1:] + np.diag(1e-9 + 1e-6 * sums[0, 1:])
+        move, pace = np.linalg.solve(bend, shares - goal), 1.0
+        slope = (goal - shares) @ move
+    reached = ", ".join(f"{x}: {a:.4f} instead of {b:.4f}" for x, a, b in zip(want, shares, goal) if abs(a - b) > tolerance)
+    raise ValueError(f"the documents can't be mixed to the target shares; reached {reached}")
 
 
 def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None,
@@ -52,7 +83,8 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     """doc_id, n_tokens, posterior (map of domain to probability) and rate, one row per row of ``docs``.
 
     ``labelled`` (doc_id, domain) names some documents' domains; ``targets`` maps each domain to its share of all
-    tokens, by default equal ones.  The solver stops when every share is within ``tolerance``, or after ``steps``.
+    tokens, by default equal ones.  Every share is met within ``tolerance``; if that takes more than ``steps`` or a
+    target names a domain without labelled documents, a ValueError says so.  Without any tokens every rate is 1.
     Null texts count as empty: such documents have the prior probabilities and no tokens.  Rows without an id or a
     domain teach nothing; without any labelled document every rate is 1 and the posterior an empty map.
     """
@@ -72,6 +104,9 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     from math import log
 
     names, total = [r[0] for r in learned], sum(r[1] for r in learned)
+    unknown = sorted(x for x, share in (targets or {}).items() if share > 0 and x not in names)
+    if unknown:
+        raise ValueError(f"no labelled documents for the target domains {', '.join(unknown)}")
     prior = [log(r[1] / total) for r in learned]
     letter = [[log((c + 1) / (sum(r[2:]) + len(letters))) for c in r[2:]] for r in learned]
 
@@ -86,21 +121,11 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     # Documents with equal posteriors get equal rates, so the solver works on one row for each posterior.
     cells = work.save(rows.groupBy("p").agg(F.sum("n_tokens").alias("tokens")), "cells")
-    tokens = cells.agg(F.sum("tokens")).first()[0] or 1
-    want = [(targets or dict.fromkeys(names, 1 / len(names))).get(x, 0.0) for x in names]
-    at = [F.get("p", F.lit(k)) for k in range(len(names))]
-    # The curvature of the squared miss is at most the largest domain's weight in these sums.
-    bends = cells.agg(*(F.sum(F.col("tokens") * x * reduce(Column.__add__, at)) for x in at)).first()
-    pace = tokens / max(*bends, 1e-9 * tokens)
-    moves: list[list[float]] = []
-    for _ in range(steps):
-        now = cells.withColumn("used", F.col("tokens") * _rate(F.col("p"), moves)).agg(*(F.sum(F.col("used") * x) for x in at)).first()
-        miss = [(x or 0.0) / tokens - y for x, y in zip(now, want)]
-        if max(map(abs, miss)) <= tolerance:
-            break
-        moves.append([pace * x for x in miss])
+    tokens = cells.agg(F.sum("tokens")).first()[0]
+    want = {x: (targets or dict.fromkeys(names, 1 / len(names))).get(x, 0.0) for x in names}
+    prices = _solve(cells, tokens, want, tolerance, steps) if tokens else [0.0] * len(names)
     return rows.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("posterior"),
-                       _rate(F.col("p"), moves).alias("rate"))
+                       _rate(F.col("p"), prices).alias("rate"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:

@@ -140,6 +140,25 @@ def test_mixing_meets_its_targets(spark):
     assert abs(sum(r.n_tokens * r.rate * r.posterior["b"] for r in got) / total - 0.7) < 0.01
 
 
+def test_mixing_meets_its_targets_for_rare_domains(spark):
+    letters = {"a": "aaa ", "b": "ccc ", "c": "ddd ", "d": "eee "}
+    docs = [(i, letters["d" if i % 500 == 0 else "c" if i % 100 == 1 else "ab"[i % 2]] * 40) for i in range(2000)]
+    known = spark.createDataFrame([(i, next(k for k, x in letters.items() if t.startswith(x))) for i, t in docs], "doc_id long, domain string")
+    got = mixing.domain_rates(table(spark, docs), known).collect()
+    total = sum(r.n_tokens for r in got)
+    assert all(abs(sum(r.n_tokens * r.rate * r.posterior[k] for r in got) / total - 0.25) < 0.002 for k in letters)
+
+
+def test_mixing_refuses_targets_out_of_reach(spark):
+    # Nothing tells the domains apart, so both always get half of the tokens.
+    docs = [(i, "same words") for i in range(20)]
+    known = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(20)], "doc_id long, domain string")
+    with pytest.raises(ValueError, match="a: .* instead of 0.9"):
+        mixing.domain_rates(table(spark, docs), known, {"a": 0.9, "b": 0.1}, steps=20)
+    with pytest.raises(ValueError, match="domains c"):
+        mixing.domain_rates(table(spark, docs), known, {"a": 0.5, "c": 0.5})
+
+
 def test_secrets_are_placed_and_scanned_once(spark):
     # All credentials here are made up for the test.
     docs = [(1, 'é password = "abcdef12" and AKIA' + "A1" * 8), (2, "token: abc token=longenough"), (3, "f" * 30 + " " + "0" * 23), (4, None), (5, "token: abc token=longenough")]
