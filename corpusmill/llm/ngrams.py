@@ -1,13 +1,16 @@
 """Log-probabilities of texts under a language model learned from the collection.
 
-The model is a trie of words and the words that follow them.  Its shards are
+The model is a trie of words, the words that follow them, and the words that
+follow these pairs.  Its shards are
 files in the shared folder, which scoring tasks map into memory: each level
 holds rising pointers to the next and rising word numbers in Elias-Fano code,
 and smoothed probabilities in 16 bits.  A pair is looked up by a successor
-search among the followers of its first word only.
+search among the followers of its first word only; its place there leads to
+the triples that start with it.
 
 Probabilities are smoothed by Witten and Bell's rule: a word with T different
-followers gives the share T / (T + its count) to the single-word probabilities.
+followers gives the share T / (T + its count) to the single-word probabilities,
+and a pair gives its share to the probabilities after its second word.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from corpusmill.llm.workspace import Workspace, map_bytes, write_bytes
 #: The token after every text's last word, which also stands before its first.
 END = b""
 #: Different words and running tokens for each shard of the trie, on average at most.
-SHARD_WORDS, SHARD_TOKENS = 200_000, 8_000_000
+SHARD_WORDS, SHARD_TOKENS = 200_000, 4_000_000
 #: Texts that a task works on at a time.
 TEXTS = 2000
 #: What a single-word count gets on top.
@@ -56,9 +59,9 @@ class Shard:
         load = lambda name, kind: map_bytes(f"{uri}/{name}").view(kind)
         self.words, self.counts = load("words", "<u8"), load("counts", "<i8")
         if trained:
-            self.chances = load("chances", "<u2")
-            self.pointers, self.followers = (EliasFano(*load(f"{x}-size", "<i8").tolist(), *(
-                load(f"{x}-{f}", "<i8" if f == "ranks" else np.uint8) for f in self.FIELDS)) for x in ("pointers", "followers"))
+            self.chances, self.shares, self.third_chances = (load(x, "<u2") for x in ("chances", "shares", "third-chances"))
+            self.pointers, self.followers, self.thirds = (EliasFano(*load(f"{x}-size", "<i8").tolist(), *(
+                load(f"{x}-{f}", "<i8" if f == "ranks" else np.uint8) for f in self.FIELDS)) for x in ("pointers", "followers", "thirds"))
 
     @classmethod
     def store(cls, uri: str, name: str, code: EliasFano) -> None:
@@ -95,12 +98,12 @@ class Trie:
         """Smoothed probability of words by their counts."""
         return (counts + EXTRA) / (self.tokens + EXTRA * (self.first[-1] + 1))
 
-    def after(self, left: np.ndarray, left_count: np.ndarray, right: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """Probability of each word ``right`` after the word ``left``."""
+    def after(self, left: np.ndarray, left_count: np.ndarray, right: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word ``right`` after the word ``left``, and the pair's place in its shard, -1 if unknown."""
         # Equal pairs are looked up once, in the order in which the trie holds them.
         _, first, back = np.unique(left * (self.first[-1] + 1) + right, return_index=True, return_inverse=True)
         left, left_count, right, chance = left[first], left_count[first], right[first], single[first]
-        at = np.searchsorted(self.first, left, "right") - 1
+        at, pair = np.searchsorted(self.first, left, "right") - 1, np.full(len(left), -1)
         for k in np.unique(at[left >= 0]).tolist():
             part, held = np.flatnonzero((at == k) & (left >= 0)), self.shard(k)
             own, word = left[part] - self.first[k], right[part]
@@ -113,7 +116,26 @@ class Trie:
             near, want, place = (x[place < stop] for x in (near, want, place))
             found = held.followers.get(place) == want
             chance[part[near[found]]] += np.exp2(held.chances[place[found]] / -STEPS)
-        return chance[back]
+            pair[part[near[found]]] = place[found]
+        return chance[back], pair[back]
+
+    def after_pair(self, left: np.ndarray, pair: np.ndarray, right: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Probability of each word ``right`` after a pair, by its place and first word; ``chance`` if that is unknown."""
+        at, chance = np.searchsorted(self.first, left, "right") - 1, chance.copy()
+        for k in np.unique(at[pair >= 0]).tolist():
+            part, held = np.flatnonzero((at == k) & (pair >= 0)), self.shard(k)
+            chance[part] *= np.exp2(held.shares[pair[part]] / -STEPS)
+            if not held.thirds.count:
+                continue
+            part = part[right[part] >= 0]
+            want, back = np.unique(pair[part] * self.first[-1] + right[part], return_inverse=True)
+            near = want[want <= held.thirds.get(np.array([held.thirds.count - 1]))]
+            place = held.thirds.successor(near, np.zeros(len(near), np.int64), np.full(len(near), held.thirds.count))
+            found = np.flatnonzero(held.thirds.get(place) == near)
+            more = np.zeros(len(want))
+            more[found] = np.exp2(held.third_chances[place[found]] / -STEPS)
+            chance[part] += more[back]
+        return chance
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -135,6 +157,32 @@ def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _merge_all(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of all pieces in rising order, and their total counts."""
+    keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    loose: list[tuple[np.ndarray, np.ndarray]] = []
+    join = lambda: _merge(np.concatenate([keys, *(x for x, _ in loose)]), np.concatenate([n, *(y for _, y in loose)]))
+    for piece in pieces:
+        loose.append(piece)
+        if sum(len(x) for x, _ in loose) > max(2_000_000, len(keys)):
+            keys, n = join()
+            loose = []
+    return join() if loose else (keys, n)
+
+
+def _squeeze(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    return tuple(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (np.diff(keys, prepend=0), counts.astype("<u4")))
+
+
+def _unsqueeze(size: int, keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return (np.cumsum(np.frombuffer(pa.decompress(keys, 8 * size, "zstd"), "<i8")),
+            np.frombuffer(pa.decompress(counts, 4 * size, "zstd"), "<u4").astype(np.int64))
+
+
+def _stored(chance: np.ndarray) -> bytes:
+    return np.minimum(np.round(-np.log2(chance) * STEPS), 65535).astype("<u2").tobytes()
+
+
 def train(work: Workspace, texts: DataFrame) -> Trie:
     """Learn a model from the column ``text`` (binary) of all rows and write it below the workspace's folder."""
     root = f"{work.root}/trie"
@@ -163,40 +211,51 @@ def train(work: Workspace, texts: DataFrame) -> Trie:
     first = [0, *np.cumsum([held.get(k, 0) for k in range(shards)]).tolist()]
     tokens = size[1] or 0
 
+    layout = pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+                        ("third_size", pa.int64()), ("thirds", pa.binary()), ("third_counts", pa.binary())])
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Trie(root, first, tokens, trained=False)
         for part in (x.slice(k, TEXTS) for x in batches for k in range(0, x.num_rows, TEXTS)):
             hashes, sizes = token_hashes(part.column(0))
             right = words.number(hashes)[0]
-            keys, n = _merge(_pairs(sizes, right) * first[-1] + right, np.ones(len(right), np.int64))
+            keys, pair, n = np.unique(_pairs(sizes, right) * first[-1] + right, return_inverse=True, return_counts=True)
+            # A text's first word has only its start before it.
+            inner = np.delete(np.arange(len(right)), np.cumsum(sizes) - sizes)
+            thirds, m = np.unique(pair[inner - 1] * first[-1] + right[inner], return_counts=True)
             cuts = np.searchsorted(keys, np.array(first) * first[-1])
-            found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            squeeze = lambda x: pa.compress(x.tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_pydict({
-                "shard": [k for k, _, _ in found], "size": [int(b - a) for _, a, b in found],
-                "keys": [squeeze(np.diff(keys[a:b], prepend=0)) for _, a, b in found],
-                "counts": [squeeze(n[a:b].astype("<u4")) for _, a, b in found]},
-                pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+            ends = np.searchsorted(thirds, cuts * first[-1])
+            for k, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])):
+                if b > a:
+                    found = (k, int(b - a), *_squeeze(keys[a:b], n[a:b]), int(d - c), *_squeeze(thirds[c:d] - a * first[-1], m[c:d]))
+                    yield pa.RecordBatch.from_pylist([dict(zip(layout.names, found))], layout)
 
     def write_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         k = int(rows["shard"].iloc[0])
-        keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        loose: list[tuple[np.ndarray, np.ndarray]] = []
-        for i, (size, a, b) in enumerate(zip(rows["size"], rows["keys"], rows["counts"]), 1):
-            loose.append((np.cumsum(np.frombuffer(pa.decompress(a, 8 * size, "zstd"), "<i8")),
-                          np.frombuffer(pa.decompress(b, 4 * size, "zstd"), "<u4").astype(np.int64)))
-            if sum(len(x) for x, _ in loose) > max(2_000_000, len(keys)) or i == len(rows):
-                keys, n = _merge(np.concatenate([keys, *(x for x, _ in loose)]), np.concatenate([n, *(y for _, y in loose)]))
-                loose = []
+        pairs = lambda: (_unsqueeze(*x) for x in zip(rows["size"], rows["keys"], rows["counts"]))
+        keys, n = _merge_all(pairs())
         left, own = keys // first[-1] - first[k], Shard(f"{root}/{k}", trained=False)
         starts = np.searchsorted(left, np.arange(first[k + 1] - first[k] + 1))
         Shard.store(f"{root}/{k}", "pointers", EliasFano.encode(starts))
         Shard.store(f"{root}/{k}", "followers", EliasFano.encode(keys - first[k] * first[-1]))
-        chance = n / (own.counts[left] + np.diff(starts)[left])
-        write_bytes(f"{root}/{k}/chances", np.minimum(np.round(-np.log2(chance) * STEPS), 65535).astype("<u2").tobytes())
+        write_bytes(f"{root}/{k}/chances", _stored(n / (own.counts[left] + np.diff(starts)[left])))
+
+        def placed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """Triples by their pair's place among all pairs instead of those of their piece."""
+            for (some, _), *x in zip(pairs(), rows["third_size"], rows["thirds"], rows["third_counts"]):
+                thirds, m = _unsqueeze(*x)
+                yield np.searchsorted(keys, some)[thirds // first[-1]] * first[-1] + thirds % first[-1], m
+
+        thirds, m = _merge_all(placed())
+        pair = thirds // first[-1]
+        different = np.bincount(pair, minlength=len(keys))
+        Shard.store(f"{root}/{k}", "thirds", EliasFano.encode(thirds))
+        write_bytes(f"{root}/{k}/third-chances", _stored(m / (n + different)[pair]))
+        # Nothing follows a text's end, so the share of such pairs is never used.
+        write_bytes(f"{root}/{k}/shares", _stored(np.maximum(different, 1) / (n + different)))
         return pd.DataFrame({"shard": [k]})
 
-    texts.mapInArrow(count_pairs, "shard long, size long, keys binary, counts binary").groupBy("shard").applyInPandas(
+    texts.mapInArrow(count_pairs, "shard long, size long, keys binary, counts binary, third_size long, thirds binary, third_counts binary").groupBy("shard").applyInPandas(
         write_pairs, "shard long").agg(F.count("*")).first()
     return Trie(root, first, tokens)
 
@@ -220,7 +279,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 hashes, sizes = token_hashes(part.column(2))
                 words, counts = trie.number(hashes)
                 single, starts = trie.single(counts), np.cumsum(sizes) - sizes
-                chance = trie.after(_pairs(sizes, words), _pairs(sizes, counts), words, single)
+                before = _pairs(sizes, words)
+                chance, pair = trie.after(before, _pairs(sizes, counts), words, single)
+                inner = np.delete(np.arange(len(words)), starts)
+                chance[inner] = trie.after_pair(before[inner - 1], pair[inner - 1], words[inner], chance[inner])
                 total = lambda x: pa.array(np.add.reduceat(x, starts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes), total((counts > 0).astype(np.int64)),

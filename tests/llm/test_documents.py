@@ -185,3 +185,30 @@ def test_language_model_beats_single_words(spark):
     unseen = [r for r in got if r.held_out and r.doc_id < 900]
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
     assert all(r.score <= 0 for r in got)
+
+
+def plain_score(texts, text):
+    """The log10 probability of a text by word triples, pairs and single words, smoothed by Witten and Bell's rule."""
+    runs = [collections.Counter(), collections.Counter(), collections.Counter()]
+    for t in texts:
+        words = ["", *t.split(), ""]
+        for n in range(3):
+            runs[n].update(tuple(words[i: i + n + 1]) for i in range(n == 0, len(words) - n))
+    followers = collections.Counter(x[:-1] for n in (1, 2) for x in runs[n])
+    total, score, words = sum(runs[0].values()), 0, ["", *text.split(), ""]
+    for i in range(1, len(words)):
+        chance = (runs[0][(words[i],)] + ngrams.EXTRA) / (total + ngrams.EXTRA * (len(runs[0]) + 1))
+        for n in range(1, min(i, 2) + 1):
+            before = tuple(words[i - n: i])
+            if runs[n - 1][before]:
+                chance = (runs[n][(*before, words[i])] + followers[before] * chance) / (runs[n - 1][before] + followers[before])
+        score += np.log10(chance)
+    return score
+
+
+def test_language_model_sees_two_words_before(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SHARD_WORDS", 10)
+    docs = [(i, prose(i, 50 + i)) for i in range(60)] + [(70, ""), (80, "unseen ban words dust ban"), (90, prose(7, 40)), (91, "ban")]
+    got = {r.doc_id: r.score for r in ngrams.score_texts(table(spark, docs), F.col("doc_id") % 10 == 0).collect()}
+    known = [t for i, t in docs if i % 10]
+    assert all(abs(got[i] - plain_score(known, t)) < 0.001 * (len(t.split()) + 1) for i, t in docs)
