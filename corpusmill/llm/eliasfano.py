@@ -77,16 +77,29 @@ class EliasFano:
 
     def successor(self, x: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Position of the first value of at least ``x`` in [start, stop), or ``stop``, for values that rise strictly."""
+        return self._search(x, start, stop)[0]
+
+    def find(self, x: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Position of the value ``x`` in [start, stop), or -1, for values that rise strictly."""
+        place, end = self._search(x, start, stop)
+        near = np.flatnonzero(place < end)
+        near = near[self._low(place[near]) == (x[near] & ((1 << self.low) - 1)).astype(np.uint64)]
+        found = np.full(len(x), -1)
+        found[near] = place[near]
+        return found
+
+    def _search(self, x: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The successors' positions, and where the values with the same high bits end."""
         bucket = x >> self.low
         before = np.maximum(bucket - 1, 0)
         lo = np.where(bucket > 0, self._select(before, 0) - before, 0)
         hi = np.minimum(self._select(bucket, 0) - bucket, stop)
         lo = np.minimum(np.maximum(lo, start), hi)
-        want = (x & ((1 << self.low) - 1)).astype(np.uint64)
+        want, end = (x & ((1 << self.low) - 1)).astype(np.uint64), hi.copy()
         todo = np.flatnonzero(lo < hi)
         while len(todo):
             mid = (lo[todo] + hi[todo]) >> 1
             less = self._low(mid) < want[todo]
             lo[todo], hi[todo] = np.where(less, mid + 1, lo[todo]), np.where(less, hi[todo], mid)
             todo = todo[lo[todo] < hi[todo]]
-        return lo
+        return lo, end

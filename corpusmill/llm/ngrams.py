@@ -1,12 +1,11 @@
 """Log-probabilities of texts under a language model learned from the collection.
 
 The model is a trie of words, the words that follow them, and the words that
-follow these pairs.  Its shards are
-files in the shared folder, which scoring tasks map into memory: each level
-holds rising pointers to the next and rising word numbers in Elias-Fano code,
-and smoothed probabilities in 16 bits.  A pair is looked up by a successor
-search among the followers of its first word only; its place there leads to
-the triples that start with it.
+follow these pairs.  Its shards are files in the shared folder, which scoring
+tasks map into memory: words hold rising pointers to their pairs, pairs and
+triples are rising numbers in Elias-Fano code, and smoothed probabilities take
+16 bits.  A pair is looked up by a binary search among the followers of its
+first word only; its place there leads to the triples that start with it.
 
 Probabilities are smoothed by Witten and Bell's rule: a word with T different
 followers gives the share T / (T + its count) to the single-word probabilities,
@@ -111,12 +110,10 @@ class Trie:
             start, stop = held.pointers.get(words)[place], held.pointers.get(words + 1)[place]
             chance[part] *= (stop - start) / (stop - start + left_count[part])
             near = np.flatnonzero(word >= 0)
-            want, stop = own[near] * self.first[-1] + word[near], stop[near]
-            place = held.followers.successor(want, start[near], stop)
-            near, want, place = (x[place < stop] for x in (near, want, place))
-            found = held.followers.get(place) == want
-            chance[part[near[found]]] += np.exp2(held.chances[place[found]] / -STEPS)
-            pair[part[near[found]]] = place[found]
+            place = held.followers.find(own[near] * self.first[-1] + word[near], start[near], stop[near])
+            near, place = near[place >= 0], place[place >= 0]
+            chance[part[near]] += np.exp2(held.chances[place] / -STEPS)
+            pair[part[near]] = place
         return chance[back], pair[back]
 
     def after_pair(self, left: np.ndarray, pair: np.ndarray, right: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -130,8 +127,8 @@ class Trie:
             part = part[right[part] >= 0]
             want, back = np.unique(pair[part] * self.first[-1] + right[part], return_inverse=True)
             near = want[want <= held.thirds.get(np.array([held.thirds.count - 1]))]
-            place = held.thirds.successor(near, np.zeros(len(near), np.int64), np.full(len(near), held.thirds.count))
-            found = np.flatnonzero(held.thirds.get(place) == near)
+            place = held.thirds.find(near, np.zeros(len(near), np.int64), np.full(len(near), held.thirds.count))
+            found = np.flatnonzero(place >= 0)
             more = np.zeros(len(want))
             more[found] = np.exp2(held.third_chances[place[found]] / -STEPS)
             chance[part] += more[back]

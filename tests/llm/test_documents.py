@@ -176,6 +176,8 @@ def test_elias_fano_gives_values_and_successors():
         code, x = EliasFano.encode(values), np.r_[values, rng.integers(0, values[-1] + 1, 500)]
         assert (code.get(np.arange(len(values))) == values).all()
         assert (code.successor(x, np.zeros(len(x), int), np.full(len(x), len(values))) == np.searchsorted(values, x)).all()
+        place = np.searchsorted(values, x)
+        assert (code.find(x, np.zeros(len(x), int), np.full(len(x), len(values))) == np.where(values[place] == x, place, -1)).all()
 
 
 def test_language_model_beats_single_words(spark):
