@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm.archive import header_field, read_archive, write_archive
+from corpusmill.llm.copies import exact_duplicates
 from corpusmill.llm.decontaminate import find_leaks
 from corpusmill.llm.lines import dedup_lines
 from corpusmill.llm.mixing import domain_rates
 from corpusmill.llm.neighbours import nearest
 from corpusmill.llm.ngrams import score_texts
 from corpusmill.llm.quality import score_quality
+from corpusmill.llm.ranking import best_documents
 from corpusmill.llm.secrets import find_secrets
 from corpusmill.llm.simhash import near_duplicates
 from corpusmill.session import run_dir
@@ -80,3 +82,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability; a fixed tenth of them, by the checksum of their id, is kept from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     return score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that differ in white space alone, and which document of it stays."""
+    return exact_duplicates(_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match the text of each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
