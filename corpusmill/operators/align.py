@@ -1,7 +1,7 @@
 """From decoded beams to timed characters, words and clips.
 
-Every step here is local to one segment row: the best beam is walked with
-``aggregate`` (a fold evaluated in the JVM) and the results are exploded
+Every step here is local to one segment row: words are slices of the best beam
+between its spaces, clips come from a fold over the words, and the results are exploded
 only at the end, by outer explodes: for others Spark adds a filter that folds
 everything again.  Nothing is shuffled except the small vocabulary, which is
 joined as one map per model.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.binding import let
 from corpusmill.functions.matching import is_blank
 from corpusmill.functions.numbering import number_within
 
@@ -33,7 +34,7 @@ def vocabulary_maps(vocabulary: DataFrame) -> DataFrame:
 
 def with_vocabulary(segments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Attach each segment's vocabulary map (matched on the exact model name)."""
-    return segments.join(F.broadcast(vocabulary_maps(vocabulary)), "model_name", "left")
+    return segments.join(vocabulary_maps(vocabulary), "model_name", "left")
 
 
 def step_seconds() -> Column:
@@ -64,34 +65,31 @@ _WORD = "struct<word:string,start:double,end:double>"
 
 
 def words_of(chars: Column, step: Column) -> Column:
-    """Fold timed characters into timed words at spaces.
+    """Timed words: what stands before each space and after the last one.
 
-    A word starts at its first character; a space ends it at the space's
-    time.  A leading or repeated space yields an empty word starting where
-    the previous word started (0.0 if none).  A final word ends at its last
+    A word starts with its first character and ends at the space behind it.
+    One without characters, before a leading or repeated space, starts where
+    the last word before it did (0.0 if none).  A final word ends at its last
     character, or one step after it when it has one character.
     """
-    init = F.struct(
-        F.array().cast(f"array<{_WORD}>").alias("words"), F.lit("").alias("w"),
-        F.lit(0.0).alias("ws"), F.lit(0.0).alias("we"))
-
-    def add(acc, x):
-        is_space = x["ch"] == F.lit(" ")
-        empty = F.length(acc["w"]) == 0
-        emitted = F.concat(acc["words"], F.array(F.struct(
-            acc["w"].alias("word"), acc["ws"].alias("start"), x["ts"].alias("end")).cast(_WORD)))
-        return F.when(is_space, F.struct(emitted.alias("words"), F.lit("").alias("w"), acc["ws"].alias("ws"),
-                                         acc["we"].alias("we"))).when(
-            empty, F.struct(acc["words"].alias("words"), x["ch"].alias("w"), x["ts"].alias("ws"),
-                            (x["ts"] + step).alias("we"))).otherwise(
-            F.struct(acc["words"].alias("words"), F.concat(acc["w"], x["ch"]).alias("w"), acc["ws"].alias("ws"),
-                     x["ts"].alias("we")))
-
-    def finish(acc):
-        last = F.array(F.struct(acc["w"].alias("word"), acc["ws"].alias("start"), acc["we"].alias("end")).cast(_WORD))
-        return F.when(F.length(acc["w"]) > 0, F.concat(acc["words"], last)).otherwise(acc["words"])
-
-    return F.aggregate(chars, init, add, finish)
+    def word(chars, spaces, k):
+        first = F.when(k == 0, F.lit(0)).otherwise(F.get(spaces, k - 1) + 1)
+        after = F.coalesce(F.get(spaces, k), F.size(chars))
+        own = F.slice(chars, first + 1, after - first)
+        before = F.filter(F.slice(chars, 1, first), lambda c, i: (c["ch"] != " ") & ((i == 0) | (F.get(chars, i - 1)["ch"] == " ")))
+        start = F.when(after > first, F.get(own, 0)["ts"]).otherwise(F.coalesce(F.get(before, F.size(before) - 1)["ts"], F.lit(0.0)))
+        last = F.get(chars, after - 1)["ts"] + F.when(after - first == 1, step).otherwise(F.lit(0.0))
+        return F.struct(F.array_join(own["ch"], "").alias("word"), start.alias("start"),
+                        F.coalesce(F.get(chars, after)["ts"], last).alias("end")).cast(_WORD)
+
+    def cut(chars, spaces):
+        closed = F.size(chars) == F.coalesce(F.get(spaces, F.size(spaces) - 1) + 1, F.lit(0))
+        words = F.size(spaces) + F.when(closed, F.lit(0)).otherwise(F.lit(1))
+        return F.when(words > 0, F.transform(F.sequence(F.lit(0), words - 1), lambda k: word(chars, spaces, k))).otherwise(
+            F.array().cast(f"array<{_WORD}>"))
+
+    places = lambda chars: F.filter(F.transform(chars, lambda c, i: F.when(c["ch"] == " ", i)), lambda i: i.isNotNull())
+    return let(chars, lambda chars: let(places(chars), lambda spaces: cut(chars, spaces)))
 
 
 def with_words(beams: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -156,10 +154,11 @@ def confidence_of(beams: Column) -> Column:
 
     Rounding is half-to-even on the binary value (``rint(x * 1000) / 1000``).
     """
-    x = F.transform(beams, lambda b: F.abs(b["score"]))
-    top = F.array_max(x)
-    total = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
-    p = F.exp(F.get(x, 0) - top) / total
+    def share(x: Column, top: Column) -> Column:
+        return F.exp(F.get(x, 0) - top) / F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
+
+    sizes = F.transform(beams, lambda b: F.abs(b["score"]))
+    p = let(sizes, lambda x: let(F.array_max(x), lambda top: share(x, top)))
     return F.rint(p * 1000) / 1000
 
 

@@ -159,20 +159,22 @@ def number_new_keys(fresh: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each new key a distinct id above every existing id.
 
     Keys are spread over ``_ID_BUCKETS`` hash buckets per first scan; each
-    bucket numbers its keys with a window over that bucket only, and the
-    bucket offsets come from a running sum over the small table of bucket
-    counts, ordered by first scan, so ids rise with the scan a key first
-    appeared in.
+    bucket numbers its keys with a window over that bucket only.  A bucket's
+    offset is what earlier scans and the scan's earlier buckets hold, so ids
+    rise with the scan a key first appeared in.
     """
     bucket = F.pmod(F.xxhash64("source_type", "source_id"), F.lit(_ID_BUCKETS))
     keyed = fresh.withColumn("_bucket", bucket)
     w = Window.partitionBy("_first_scan", "_bucket").orderBy("source_type", "source_id")
     ranked = keyed.withColumn("_rank", F.row_number().over(w))
     counts = keyed.groupBy("_first_scan", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy("_first_scan", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(ordered), F.lit(0))).drop("_n")
+    within = Window.partitionBy("_first_scan").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    scans = counts.groupBy("_first_scan").agg(F.sum("_n").alias("n")).agg(F.collect_list(F.struct("_first_scan", "n"))).scalar()
+    earlier = F.aggregate(F.filter("_scans", lambda s: s["_first_scan"] < F.col("_first_scan")), F.lit(0).cast("long"), lambda n, s: n + s["n"])
+    offsets = counts.withColumn("_scans", scans).withColumn(
+        "_offset", earlier + F.coalesce(F.sum("_n").over(within), F.lit(0))).drop("_n", "_scans")
     top = catalog.agg(F.coalesce(F.max("audio_id"), F.lit(0))).scalar()
-    joined = ranked.join(F.broadcast(offsets), ["_first_scan", "_bucket"], "inner")
+    joined = ranked.join(offsets, ["_first_scan", "_bucket"], "inner")
     return joined.withColumn("audio_id", (top + F.col("_offset") + F.col("_rank")).cast("bigint"))
 
 
@@ -197,9 +199,8 @@ def moved_files(media: DataFrame) -> DataFrame:
     parsed = parsed_all_scans(media)
     per = parsed.groupBy("source_id", "scan_ts").agg(F.max("source_file_path").alias("_path"))
     per = per.withColumn("channel", parent_folder(F.col("_path")))
-    scans = media.select("scan_ts").distinct()
-    scans = scans.withColumn("_seq", F.row_number().over(Window.orderBy("scan_ts")))
-    seq = per.join(F.broadcast(scans), "scan_ts", "inner")
+    scans = media.agg(F.sort_array(F.collect_set("scan_ts"))).scalar()
+    seq = per.withColumn("_seq", F.array_position(scans, F.col("scan_ts")))
     prev = seq.select("source_id", (F.col("_seq") + 1).alias("_seq"), F.col("channel").alias("from_channel"))
     cur = seq.select("source_id", "_seq", "scan_ts", F.col("channel").alias("to_channel"))
     pairs = cur.join(prev, ["source_id", "_seq"], "inner")

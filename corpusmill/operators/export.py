@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.durations import exact_sum, seconds_of
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.operators import curate, report
-from corpusmill.sources.snapshots import Versions
-from corpusmill.sources.tsv import read_tsv, write_tsv
+from corpusmill.sources.tsv import read_tsv, replace_tsv
 
 
 def export_sets(clips: DataFrame, sources: DataFrame, pattern: str = DEFAULT_MODEL, language: str = "cy",
@@ -25,19 +24,16 @@ def export_sets(clips: DataFrame, sources: DataFrame, pattern: str = DEFAULT_MOD
 
 def export_corpus(clips: DataFrame, sources: DataFrame, out_root: str, pattern: str = DEFAULT_MODEL,
                   language: str = "cy", threshold: float = 0.5) -> tuple[DataFrame, dict[str, str]]:
-    """Write all three exports as new versions and switch readers to them.
+    """Write all three exports as tab-separated folders below ``out_root``, in place of earlier ones.
 
     Returns the per-dataset summary read back from the written files, and
-    the folder of each published export.  All three are always written.
+    the folder of each export.  All three are always written.
     """
     spark = clips.sparkSession
     published = {}
     summaries = []
     for name, rows in export_sets(clips, sources, pattern, language, threshold).items():
-        versions = Versions(spark, f"{out_root.rstrip('/')}/{name}")
-        version, path = versions.new_path()
-        write_tsv(rows, path)
-        published[name] = versions.publish(version)
+        published[name] = replace_tsv(rows, out_root, name)
         back = read_tsv(spark, published[name])
         summaries.append(back.agg(F.count(F.lit(1)).alias("rows"), exact_sum("duration").alias("_x")).select(
             F.lit(name).alias("dataset"), "rows", seconds_of(F.col("_x")).alias("seconds")))

@@ -1,20 +1,25 @@
 """Language identification of clip transcripts: a character n-gram naive Bayes fit and scored with Spark.
 
-Fitting is a grouped count of (language, n-gram) over labelled transcripts;
-scoring explodes each transcript's n-grams, joins them to the model on the
-n-gram and sums log-probabilities per (clip, language).  Both are shuffles
-keyed by n-gram or clip, so the work spreads with the data; the model is a
-table, not a driver-side object.
+Fitting is a grouped count of (n-gram, language) over labelled transcripts.
+Scoring explodes the n-grams of each different transcript and joins them to the
+model, which has one row per n-gram.  Where the model is small enough to be sent
+to every worker, the n-grams themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import exp, log
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.binding import let
 from corpusmill.functions.matching import is_blank
+from corpusmill.session import ensure_checkpoint_dir
 
+#: N-grams up to which the model is sent to every worker.
+BROADCAST_GRAMS = 500_000
 NGRAM_SIZES = (2, 3)
 RELIABLE_PROBABILITY = 0.7
 
@@ -42,53 +47,57 @@ def training_rows(clips: DataFrame) -> DataFrame:
     return labelled.select("transcript", "language").distinct()
 
 
-def fit(labelled: DataFrame) -> DataFrame:
-    """Model table ``(gram, language, logp)`` plus per-language ``(prior, unseen)`` rows with gram NULL."""
+class Model(NamedTuple):
+    """``grams`` has a row for each n-gram, with what it adds to the score of each language that it was seen in."""
+
+    grams: DataFrame
+    languages: list[str]
+    priors: list[float]
+    unseen: list[float]
+
+
+def fit(labelled: DataFrame) -> Model:
+    """Learn from (transcript, language) rows; the driver gets one row a language."""
+    ensure_checkpoint_dir(labelled.sparkSession)
     grams = labelled.select("language", F.explode(ngrams(F.col("transcript"))).alias("gram"))
-    counts = grams.groupBy("language", "gram").agg(F.count(F.lit(1)).alias("n"))
-    vocab = counts.select("gram").distinct().agg(F.count(F.lit(1))).scalar()
+    counts = grams.groupBy("gram", "language").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     docs = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("docs"))
-    all_docs = labelled.agg(F.count(F.lit(1))).scalar()
-    lang = totals.join(docs, "language").select(
-        "language", F.log(F.col("docs") / all_docs).alias("prior"),
-        F.log(F.lit(1.0) / (F.col("total") + vocab)).alias("unseen"), "total")
-    seen = counts.join(lang.select("language", "total"), "language").select(
-        "gram", "language", F.log((F.col("n") + 1) / (F.col("total") + vocab)).alias("logp"))
-    return seen, lang.drop("total")
+    found = sorted(totals.join(docs, "language").collect())
+    known = counts.select("gram").distinct().count()
+    # With one added to every count, a seen n-gram's log-probability exceeds an unseen one's by log(n + 1).
+    gains = [F.max(F.when(F.col("language") == r["language"], F.log1p("n"))) for r in found]
+    return Model(counts.groupBy("gram").agg(F.array(*gains).cast("array<double>").alias("gains")), [r["language"] for r in found],
+                 [log(r["docs"] / sum(x["docs"] for x in found)) for r in found], [-log(r["total"] + known) for r in found])
 
 
-def detect(clips: DataFrame, model, key: list[str]) -> DataFrame:
+def detect(clips: DataFrame, model: Model, key: list[str]) -> DataFrame:
     """Language, reliable flag and probability for each row of ``clips`` (keyed by ``key``).
 
-    A row's score for a language is its prior plus, for every n-gram, the
+    A transcript's score for a language is its prior plus, for every n-gram, the
     language's log-probability of it (or its unseen value).  Languages are
     candidates when at least one n-gram was seen in them.  The probability
     is the softmax share of the best language, held as single precision.
+    Each different transcript is scored once.
     """
-    seen, lang = model
-    rows = clips.select(*key, "transcript").withColumn("_grams", ngrams(F.col("transcript")))
-    counted = rows.select(*key, F.size("_grams").alias("_n"))
-    # Each distinct n-gram of a row is joined once, with its count, so the
-    # join fans out by distinct n-grams rather than by every occurrence.
-    grams = rows.select(*key, F.explode("_grams").alias("gram")).groupBy(*key, "gram").agg(
-        F.count(F.lit(1)).alias("_k"))
-    hits = grams.join(seen, "gram", "inner").join(F.broadcast(lang), "language", "inner")
-    partial = hits.groupBy(*key, "language").agg(
-        F.sum((F.col("logp") - F.col("unseen")) * F.col("_k")).alias("_gain"))
-    scored = partial.join(F.broadcast(lang), "language").join(counted, key).select(
-        *key, "language", (F.col("prior") + F.col("_n") * F.col("unseen") + F.col("_gain")).alias("_score"))
-    w = Window.partitionBy(*key)
-    ranked = scored.withColumn("_top", F.max("_score").over(w)).withColumn(
-        "_z", F.sum(F.exp(F.col("_score") - F.col("_top"))).over(w))
-    best = ranked.where(F.col("_score") == F.col("_top")).groupBy(*key).agg(
-        F.min("language").alias("language"), F.first("_z").alias("_z"))
-    prob = (F.lit(1.0) / F.col("_z")).cast("float").cast("double")
-    out = clips.select(*key, "transcript").join(best, key, "left")
-    reliable = F.coalesce(prob >= RELIABLE_PROBABILITY, F.lit(False))
-    return out.select(*key, F.coalesce(F.col("language"), F.lit("und")).alias("language"),
-                      reliable.alias("language_isreliable"),
-                      F.coalesce(prob, F.lit(0.0)).alias("language_probability"))
+    grams = model.grams.checkpoint()
+    if grams.count() <= BROADCAST_GRAMS:
+        grams = F.broadcast(grams)
+    texts = clips.select("transcript").distinct().withColumn("_grams", ngrams(F.col("transcript")))
+    hits = texts.select("transcript", F.size("_grams").alias("_n"), F.explode("_grams").alias("gram")).join(grams, "gram")
+    order = range(len(model.languages))
+    sums = hits.groupBy("transcript", "_n").agg(*(F.sum(F.get("gains", F.lit(i))).alias(f"_{i}") for i in order))
+    scores = F.array(*(F.struct((F.col(f"_{i}") + model.priors[i] + F.col("_n") * model.unseen[i]).alias("score"), F.lit(-i).alias("at"))
+                       for i in order)).cast("array<struct<score:double,at:int>>")
+    best = let(F.filter(scores, lambda s: s["score"].isNotNull()), lambda seen: let(F.array_max(seen), lambda top: F.struct(
+        F.get(F.array(*map(F.lit, model.languages)), -top["at"]).cast("string").alias("language"),
+        (1 / F.aggregate(seen, F.lit(0.0), lambda z, s: z + F.exp(s["score"] - top["score"]))).cast("float").cast("double").alias("probability"))))
+    found = sums.select("transcript", best.alias("_best")) if model.languages else texts.select(
+        "transcript", F.lit(None).cast("struct<language:string,probability:double>").alias("_best"))
+    return clips.select(*key, "transcript").join(found, "transcript", "left").select(
+        *key, F.coalesce("_best.language", F.lit("und")).alias("language"),
+        F.coalesce(F.col("_best.probability") >= RELIABLE_PROBABILITY, F.lit(False)).alias("language_isreliable"),
+        F.coalesce("_best.probability", F.lit(0.0)).alias("language_probability"))
 
 
 def detect_language(clips: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -112,12 +121,9 @@ def detect_held_out(clips: DataFrame, languages: tuple[str, ...] = ("cy", "en"))
     held_out = F.substring("clip_id", 1, 1).isin("0", "1", "2", "3")
     learned = known.where(~held_out)
     tests = known.where(held_out).drop("clip_id").join(learned.select("transcript"), "transcript", "left_anti")
-    seen, priors = fit(learned.select("transcript", "language"))
-    texts = tests.select("transcript", F.col("transcript").alias("text")).distinct()
-    found = detect(texts, (seen, priors), ["text"])
-    usual = priors.agg(F.max(F.struct("prior", "language"))).scalar()
-    unknown = F.col("found.language") == "und"
-    return tests.join(found.alias("found"), F.col("transcript") == F.col("text")).select(
-        *key, "transcript", tests["language"],
-        F.when(unknown, usual["language"]).otherwise(F.col("found.language")).alias("detected"),
-        F.when(unknown, F.exp(usual["prior"])).otherwise(F.col("language_probability")).alias("probability"))
+    model = fit(learned.select("transcript", "language"))
+    prior, usual = max(zip(model.priors, model.languages), default=(0.0, None))
+    found = detect(tests.withColumn("truth", F.col("language")), model, [*key, "transcript", "truth"])
+    unknown = F.col("language") == "und"
+    return found.select(*key, "transcript", F.col("truth").alias("language"), F.when(unknown, F.lit(usual)).otherwise(F.col("language")).alias("detected"),
+                        F.when(unknown, F.lit(exp(prior))).otherwise(F.col("language_probability")).alias("probability"))

@@ -9,7 +9,7 @@ from corpusmill.operators import align, decode
 from corpusmill.schemas import CLIPS
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_table
-from corpusmill.sources.tables import Tables
+from corpusmill.sources.tables import Tables, files_id, table_path
 
 
 def align_chars(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,9 @@ def beam_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clips_from_beams(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Append the clips of all decoded segments to a clip table as one batch and return them as read back.
+    """Append the clips of all decoded segments to a clip table as one batch and return the table as read back.
+
+    In one ``work`` folder the same files are taken once; new or changed ones are another batch.
 
     What beams cannot tell, such as ``clip_id``, stays NULL in the table.
     """
@@ -45,7 +47,7 @@ def clips_from_beams(spark: SparkSession, root: str, work: str | None = None) ->
     clips = align.clips_from_beams(t.beam_results, t.vocabulary)
     table = work or run_dir(spark, "beam_clips")
     unknown = {f.name: F.lit(None).cast(f.dataType) for f in CLIPS.fields if f.name not in clips.columns}
-    clip_table.append_batch(clips.withColumns(unknown), table, "beams")
+    clip_table.append_batch(clips.withColumns(unknown), table, files_id(spark, table_path(root, "beam_results")))
     return clip_table.read_clip_table(spark, table).select(*clips.columns)
 
 

@@ -8,7 +8,7 @@ from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.operators import curate, export, report
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_table
-from corpusmill.sources.tables import Tables, table_path
+from corpusmill.sources.tables import Tables, files_id, table_path
 from corpusmill.sources.tsv import read_tsv, write_tsv
 
 
@@ -43,8 +43,10 @@ def append_clips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_clips(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Validate the clips table as a raw batch: good rows appended, bad ones quarantined, once per ``work`` folder."""
+    """Validate the clips table as a raw batch: good rows appended, bad ones quarantined.
+
+    In one ``work`` folder the same files are taken once; new or changed ones are another batch.
+    """
     base = work or run_dir(spark, "ingest")
     raw = Tables(spark, root).clips
-    batch_id = table_path(root, "clips").replace("/", "_").replace("=", "_")
-    return clip_table.ingest(raw, base + "/clips", base + "/quarantine", batch_id)
+    return clip_table.ingest(raw, base + "/clips", base + "/quarantine", files_id(spark, table_path(root, "clips")))

@@ -17,37 +17,34 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.matching import is_blank
 from corpusmill.schemas import CLIP_COLUMNS, CLIPS
+from corpusmill.sources.places import folder_of
 
 TABLE_SCHEMA = T.StructType(list(CLIPS.fields) + [T.StructField("batch_id", T.StringType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def append_batch(batch: DataFrame, table: str, batch_id: str) -> bool:
-    """Append ``batch`` to the table as one unit; False if the batch was already there or empty."""
-    spark = batch.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    final, fs = _fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
+def commit_batch(rows: DataFrame, table: str, batch_id: str, by: tuple[str, ...] = ()) -> bool:
+    """Add ``rows`` to a table as the folder of one batch, whole or not at all; False if the batch was already there."""
+    spark, table = rows.sparkSession, table.rstrip("/")
+    final, fs = folder_of(spark, f"{table}/batch_id={batch_id}")
     if fs.exists(final):
         return False
-    if batch.isEmpty():
-        return False
-    staging = f"{table.rstrip('/')}/_staging-{batch_id}-{uuid.uuid4().hex}"
-    batch.select(*CLIP_COLUMNS).write.partitionBy("model_name").parquet(staging)
-    fs.mkdirs(final.getParent())
-    if not fs.rename(path(staging), final):
+    staging = f"{table}/_staging-{batch_id}-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*by).parquet(staging)
+    if not fs.rename(folder_of(spark, staging)[0], final):
         if fs.exists(final):
             return False
-        raise RuntimeError(f"could not commit clip batch {batch_id}")
+        raise RuntimeError(f"could not commit batch {batch_id} to {table}")
     return True
 
 
+def append_batch(batch: DataFrame, table: str, batch_id: str) -> bool:
+    """Append ``batch`` to the table as one unit; False if the batch was already there or empty."""
+    return not batch.isEmpty() and commit_batch(batch.select(*CLIP_COLUMNS), table, batch_id, ("model_name",))
+
+
 def read_clip_table(spark: SparkSession, table: str, with_batch: bool = False) -> DataFrame:
     """The clip table's rows, with the declared clip schema (empty if nothing was appended)."""
-    root, fs = _fs(spark, table)
+    root, fs = folder_of(spark, table)
     if not fs.exists(root):
         df = spark.createDataFrame([], TABLE_SCHEMA)
     else:
@@ -77,13 +74,8 @@ def ingest(raw: DataFrame, table: str, quarantine: str, batch_id: str) -> DataFr
     checked = raw.select(*CLIP_COLUMNS, problems().alias("reason"))
     good = checked.where(F.col("reason").isNull()).drop("reason")
     bad = checked.where(F.col("reason").isNotNull())
-    bad_path = f"{quarantine.rstrip('/')}/batch_id={batch_id}"
-    q, fs = _fs(spark, bad_path)
-    if not fs.exists(q) and not bad.isEmpty():
-        staging = f"{quarantine.rstrip('/')}/_staging-{batch_id}-{uuid.uuid4().hex}"
-        bad.write.parquet(staging)
-        fs.mkdirs(q.getParent())
-        fs.rename(spark._jvm.org.apache.hadoop.fs.Path(staging), q)
+    if not bad.isEmpty():
+        commit_batch(bad, quarantine, batch_id)
     append_batch(good, table, batch_id)
     stored = read_clip_table(spark, table, with_batch=True)
     return stored.where(F.col("batch_id") == batch_id).select(*CLIP_COLUMNS)

@@ -5,6 +5,13 @@ from __future__ import annotations
 import re
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
+
+
+def folder_of(spark: SparkSession, path: str):
+    """``path`` and its file system as Spark's own objects."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def place(path: str) -> tuple[pafs.FileSystem, str]:

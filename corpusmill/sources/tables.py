@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
@@ -20,6 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def files_id(spark: SparkSession, path: str) -> str:
+    """A name for what lies at ``path`` now: it changes with the files' names, lengths and times."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
+    state = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found)
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:32]
+
+
 def stream_files(spark: SparkSession, name: str, folder: str, files: str = "*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
     """Files of the table ``name`` arriving in ``folder`` as a stream; each batch takes all new ones unless told otherwise."""

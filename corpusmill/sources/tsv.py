@@ -9,11 +9,14 @@ same rows bit for bit.  Spark writes a folder of part files per export.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.schemas import EXPORT
+from corpusmill.sources.places import folder_of
 
 _OPTIONS = {
     "sep": "\t", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -40,6 +43,25 @@ def write_tsv(df: DataFrame, path: str) -> None:
     _for_writing(df).write.mode("errorifexists").options(**_OPTIONS).csv(path)
 
 
+def replace_tsv(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as the export ``folder/name`` and return that path; an earlier one moves to ``folder/_earlier``.
+
+    The rows are written beside it first, so ``df`` may come from the export that it replaces.
+    """
+    spark = df.sparkSession
+    folder, version = folder.rstrip("/"), uuid.uuid4().hex
+    path, fs = folder_of(spark, f"{folder}/{name}")
+    beside, earlier = (spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{x}/{name}-{version}") for x in ("_new", "_earlier"))
+    write_tsv(df, str(beside))
+    if fs.exists(path):
+        fs.mkdirs(earlier.getParent())
+        if not fs.rename(path, earlier):
+            raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(beside, path):
+        raise RuntimeError(f"could not publish {path}")
+    return str(path)
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType = EXPORT) -> DataFrame:
     """Read an export back with its declared schema; 1/0 become booleans again.
 

@@ -66,6 +66,16 @@ def test_frames_and_clip_ids(spark):
                    (1, 1): (1000, hashlib.md5(pcm).hexdigest() + ".mp3")}
 
 
+def test_damaged_rows_cost_only_themselves(spark):
+    # Made-up damage: a sample rate beyond all sense, and clips without a time.
+    recs = _recs(spark, [(1, wav(b"\x01\x00" * 800)), (2, wav(b"\x01\x00" * 800, rate=3_000_000_000 // 2)[:24] + struct.pack("<I", 3_000_000_000) + wav(b"")[28:])])
+    assert {r.audio_id: r.error for r in audio.audio_info(recs).collect()} == {1: None, 2: "unreadable"}
+    row = ("m", 0.9, "cy", True, 1.0)
+    times = [(0.0, 0.01), (None, 0.01), (0.0, None), (0.0, float("nan")), (0.0, float("inf"))]
+    clips = spark.createDataFrame([(1, "x", "t", a, b, 0.0, *row, k, "1") for k, (a, b) in enumerate(times)], CLIPS)
+    assert [(r.clip_seq, r.n_samples) for r in audio.clip_audio_ids(clips, recs, "m").collect()] == [(0, 160)]
+
+
 def test_known_clip_id():
     assert hashlib.md5(struct.pack("<hh", 2, 3)).hexdigest() + ".mp3" == "7cf97e9ab8bc4100939ce7927cd2c8f9.mp3"
 

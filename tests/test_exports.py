@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators import curate
+from corpusmill.operators import curate, export
+from corpusmill.plans.export import ingest_clips
 from corpusmill.schemas import CLIPS, EXPORT
 from corpusmill.sources import clip_table
 from corpusmill.sources.tables import Tables
@@ -34,6 +35,26 @@ def test_good_export_round_trip(spark, request, which, tmp_path):
     assert _multiset(read_tsv(spark, str(tmp_path / "good"))) == _multiset(good)
 
 
+def test_exports_are_read_by_name_and_replaced(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    for clips in (t.clips, t.clips.where("clip_seq < 2")):
+        _, published = export.export_corpus(clips, t.audio_files, str(tmp_path))
+        for name, rows in export.export_sets(clips, t.audio_files).items():
+            assert published[name] == str(tmp_path / name)
+            plain = spark.read.options(sep="\t", header=True, multiLine=True, escape='"').csv(str(tmp_path / name))
+            assert plain.count() == rows.count() and plain.columns == EXPORT.fieldNames()
+
+
+def test_a_second_batch_at_one_path_is_taken(spark, odd, tmp_path):
+    clips, work = Tables(spark, odd).clips, str(tmp_path / "work")
+    for n in (10, 20):
+        clips.orderBy("audio_source_id", "clip_seq").limit(n).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "clips.parquet"))
+        for _ in range(2):
+            ingest_clips(spark, str(tmp_path), work)
+    good = lambda n: clips.orderBy("audio_source_id", "clip_seq").limit(n).where(clip_table.problems().isNull()).count()
+    assert clip_table.read_clip_table(spark, work + "/clips").count() == good(10) + good(20)
+
+
 def test_append_whole_batches_once(spark, odd, tmp_path):
     clips = Tables(spark, odd).clips
     table = str(tmp_path / "table")
