@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators import align, decode
+from corpusmill.operators import align, decode, rescore
 from corpusmill.schemas import CLIPS
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_table
@@ -54,3 +54,9 @@ def clips_from_beams(spark: SparkSession, root: str, work: str | None = None) ->
 def ctc_greedy_decode(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return decode.ctc_greedy_decode(t.segment_logits, t.vocabulary)
+
+
+def rescore_beams(spark: SparkSession, root: str) -> DataFrame:
+    """Each segment's transcript, chosen among its beams with word pairs learned from the stored clips."""
+    t = Tables(spark, root)
+    return rescore.rescore_beams(t.beam_results, t.vocabulary, t.clips)

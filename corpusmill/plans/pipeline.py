@@ -1,114 +1,61 @@
-"""The transcription pipeline and the full resumable corpus build, composed from the operators.
+"""The full resumable corpus build, composed from the operators.
 
-    recordings -> 16 kHz PCM -> frame speech flags -> segments (re-split)
-      -> acoustic logits -> beam search -> words -> clips -> clip ids
-      -> language -> clip rows
-
-Every step is a DataFrame transformation; Python workers run only where
-samples or model outputs are computed on, one recording or segment per row.
+    channels -> fetch plan; downloads folder -> catalog
+      -> recordings without clips -> attempts -> clip rows with ids and languages
+      -> exports and report
 """
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from corpusmill.functions.matching import DEFAULT_MODEL
-from corpusmill.operators import acoustic, align, audio, catalog, curate, decode, language, report, segment
+from corpusmill.operators import audio, catalog, curate, language, report, transcribe
+from corpusmill.operators.acoustic import ModelFactory
 from corpusmill.operators.export import export_corpus
 from corpusmill.schemas import CLIP_COLUMNS
-from corpusmill.session import ensure_checkpoint_dir, ensure_importable
-from corpusmill.sources import clip_table
+from corpusmill.session import ensure_checkpoint_dir
+from corpusmill.sources import attempts, clip_table
 from corpusmill.sources.catalog_store import CatalogStore
 from corpusmill.sources.snapshots import Versions
 
-_IDS = T.StructType([T.StructField("audio_source_id", T.LongType()), T.StructField("clip_seq", T.IntegerType()),
-                     T.StructField("clip_id", T.StringType())])
-_IDS_ARROW = pa.schema([("audio_source_id", pa.int64()), ("clip_seq", pa.int32()), ("clip_id", pa.string())])
-
-
-def pcm_clip_ids(clips: DataFrame, pcm16: DataFrame) -> DataFrame:
-    """MD5 content ids of clips cut from 16 kHz PCM (one recording's clips sliced together)."""
-    ensure_importable(clips.sparkSession)
-    ranges = clips.groupBy("audio_source_id").agg(
-        F.collect_list(F.struct("clip_seq", "start_time", "end_time")).alias("_clips"))
-    joined = ranges.join(pcm16.select(F.col("audio_id").alias("audio_source_id"), "pcm"), "audio_source_id")
-
-    def run(batches):
-        for batch in batches:
-            out = {"audio_source_id": [], "clip_seq": [], "clip_id": []}
-            ids = batch.column("audio_source_id").to_pylist()
-            pcms = batch.column("pcm")
-            lists = batch.column("_clips").to_pylist()
-            for i, audio_id in enumerate(ids):
-                view = memoryview(pcms[i].as_buffer())
-                samples = len(view) // 2
-                for c in lists[i]:
-                    first, last = audio.sample_range(c["start_time"], c["end_time"], samples)
-                    out["audio_source_id"].append(audio_id)
-                    out["clip_seq"].append(c["clip_seq"])
-                    out["clip_id"].append(hashlib.md5(view[first * 2:last * 2]).hexdigest() + ".mp3")
-            yield pa.RecordBatch.from_pydict(out, schema=_IDS_ARROW)
-
-    return joined.mapInArrow(run, _IDS)
 
+def clip_rows(found: DataFrame, recordings: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Clips of transcription attempts as rows of the clip table: with the id of their sound and their language."""
+    key = ["audio_source_id", "model_name", "clip_seq"]
+    ids = audio.clip_audio_ids(found, recordings, "%", convert=True).select(*key, "clip_id")
+    languages = language.detect(found, language.fit(language.training_rows(labelled)), key)
+    return found.join(ids, key).join(languages, key).select(*CLIP_COLUMNS)
 
-def transcribe(recordings: DataFrame, vocabulary: DataFrame, labelled: DataFrame, make_model: acoustic.ModelFactory,
-               model_version: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Timed, scored, language-tagged clip rows of the given recordings."""
-    ensure_checkpoint_dir(recordings.sparkSession)
-    pcm = audio.normalize_audio(recordings).where(F.col("pcm").isNotNull()).checkpoint()
-    flags = audio.flag_speech(pcm)
-    segments = segment.segment_recordings(flags)
-    logits = acoustic.acoustic_logits(segments, pcm, model_name, make_model)
-    beams = decode.ctc_beam_decode(logits).checkpoint()
-    clips = align.clips_from_beams(beams, vocabulary).checkpoint()
-    ids = pcm_clip_ids(clips, pcm)
-    langs = language.detect(clips.select("audio_source_id", "clip_seq", "transcript"),
-                            language.fit(language.training_rows(labelled)), ["audio_source_id", "clip_seq"])
-    rows = clips.join(ids, ["audio_source_id", "clip_seq"]).join(langs, ["audio_source_id", "clip_seq"])
-    return rows.select(
-        "audio_source_id", "clip_id", "transcript", "start_time", "end_time", "duration", "model_name",
-        "confidence", "language", "language_isreliable", "language_probability", "clip_seq",
-        F.lit(model_version).alias("model_version")).select(*CLIP_COLUMNS)
 
-
-def pending_recordings(sources: DataFrame, clips: DataFrame, recordings: DataFrame, model_name: str) -> DataFrame:
-    """Stored recordings of catalogued sources that the model has not transcribed."""
-    pending = curate.pending_sources(sources, clips, model_name).select("audio_id")
-    return recordings.join(pending, "audio_id", "left_semi")
-
-
-def transcribe_pending(spark: SparkSession, tables, sources: DataFrame, table: str, make_model: acoustic.ModelFactory,
+def transcribe_pending(recordings: DataFrame, vocabulary: DataFrame, sources: DataFrame, table: str, ledger: str, make_model: ModelFactory,
                        model_version: str, model_name: str = DEFAULT_MODEL, per_commit: int = 1000) -> None:
-    """Transcribe pending recordings and append their clips, about ``per_commit`` recordings at a time.
+    """Transcribe catalogued recordings without clips of the model, and append their clips to the clip table.
 
-    What was appended before a failure stays, and the next run goes on from there.  A group's name follows from
-    its recordings, so none is appended twice.
+    The ledger remembers what was tried, so silent recordings aren't tried again and a run that was stopped goes on.
     """
+    spark = recordings.sparkSession
+    ensure_checkpoint_dir(spark)
     clips = clip_table.read_clip_table(spark, table)
-    todo = pending_recordings(sources, clips, tables.recordings.select("audio_id"), model_name).distinct().checkpoint()
-    groups = -(-todo.count() // per_commit)
-    for k in range(groups):
-        group = todo.where(F.pmod(F.xxhash64("audio_id"), F.lit(groups)) == k)
-        name = group.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("audio_id", F.lit(model_version)))).first()
-        rows = transcribe(tables.recordings.join(group, "audio_id", "left_semi"), tables.vocabulary, clips, make_model,
-                          model_version, model_name)
-        clip_table.append_batch(rows, table, f"recordings-{name[0]}-{name[1]}")
+    pending = curate.pending_sources(sources, clips, model_name).select("audio_id")
+    todo = recordings.join(pending, "audio_id", "left_semi")
+    transcribe.run_transcription(todo, vocabulary, make_model, ledger, model_name, model_version, per_commit=per_commit, convert=True)
+    found = attempts.stored_clips(attempts.read_attempts(spark, ledger)).where(F.col("model_name") == model_name)
+    fresh = found.join(clips.select("audio_source_id", "model_name").distinct(), ["audio_source_id", "model_name"], "left_anti").checkpoint()
+    n, code = fresh.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("audio_source_id", "model_name", "clip_seq"))).first()
+    if n:
+        clip_table.append_batch(clip_rows(fresh, recordings, clips), table, f"transcribed-{n}-{code}")
 
 
-def build_corpus(spark: SparkSession, tables, work: str, model_name: str = DEFAULT_MODEL,
-                 make_model: acoustic.ModelFactory | None = None, model_version: str | None = None) -> DataFrame:
+def build_corpus(spark: SparkSession, tables, work: str, model_name: str = DEFAULT_MODEL, make_model: ModelFactory | None = None,
+                 model_version: str = "1", recordings: DataFrame | None = None) -> DataFrame:
     """One resumable build: plan fetches, refresh the catalog, transcribe what is pending,
     publish the three exports and return the report.
 
     Without an acoustic model recordings stay pending and every other step
-    runs.  Rerunning with the same ``work`` folder goes on from its catalog
-    and clip table.
+    runs.  Rerunning with the same ``work`` folder goes on from its catalog,
+    clip table and ledger of attempts.
     """
     plans = Versions(spark, f"{work}/fetch_plan")
     version, path = plans.new_path()
@@ -123,8 +70,8 @@ def build_corpus(spark: SparkSession, tables, work: str, model_name: str = DEFAU
     table = f"{work}/clip_table"
     clip_table.append_batch(tables.clips, table, "initial")
     if make_model:
-        ensure_checkpoint_dir(spark)
-        transcribe_pending(spark, tables, sources, table, make_model, model_version, model_name)
+        transcribe_pending(tables.recordings if recordings is None else recordings, tables.vocabulary, sources, table,
+                           f"{work}/attempts", make_model, model_version, model_name)
     clips = clip_table.read_clip_table(spark, table)
 
     export_corpus(clips, sources, f"{work}/exports", model_name)

@@ -50,6 +50,12 @@ RECORDINGS = T.StructType([
     T.StructField("wav", T.BinaryType()),
 ])
 
+TONE_CODES = T.StructType([
+    T.StructField("model_name", T.StringType()),
+    T.StructField("token_id", T.IntegerType()),
+    T.StructField("hz", T.IntegerType()),
+])
+
 VAD_FRAMES = T.StructType([
     T.StructField("audio_id", T.LongType()),
     T.StructField("level", T.IntegerType()),
@@ -121,6 +127,7 @@ TABLES = {
     "audio_files": AUDIO_FILES,
     "recordings": RECORDINGS,
     "tone_recordings": RECORDINGS,
+    "tone_codes": TONE_CODES,
     "vad_frames": VAD_FRAMES,
     "beam_results": BEAM_RESULTS,
     "segment_logits": SEGMENT_LOGITS,

@@ -1,6 +1,7 @@
 """The full build, repeated in one folder, and transcription with a model that reads tones."""
 
 import datetime as dt
+import hashlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,6 +11,7 @@ from corpusmill.operators import align
 from corpusmill.plans import decoding, export, pipeline
 from corpusmill.plans.models import build_corpus
 from corpusmill.schemas import AUDIO_FILES, RECORDINGS, VOCABULARY
+from corpusmill.sources.attempts import read_attempts
 from corpusmill.sources.clip_table import append_batch, read_clip_table
 from corpusmill.sources.tables import Tables
 from tests import tones
@@ -22,8 +24,10 @@ def _rows(df):
 
 def test_rerun_changes_nothing(spark, odd, tmp_path):
     first = _rows(build_corpus(spark, odd, work=str(tmp_path)))
+    clips = _rows(read_clip_table(spark, str(tmp_path / "clip_table")))
+    assert len(clips) > Tables(spark, odd).clips.count()
     assert _rows(build_corpus(spark, odd, work=str(tmp_path))) == first
-    assert read_clip_table(spark, str(tmp_path / "clip_table")).count() == Tables(spark, odd).clips.count()
+    assert _rows(read_clip_table(spark, str(tmp_path / "clip_table"))) == clips
 
 
 def test_pending_recordings_are_transcribed_once(spark, odd, tmp_path):
@@ -42,12 +46,15 @@ def test_pending_recordings_are_transcribed_once(spark, odd, tmp_path):
     before = read_clip_table(spark, table).count()
     cloudpickle.register_pickle_by_value(tones)
     for _ in range(2):
-        pipeline.transcribe_pending(spark, tables, sources, table, lambda: tones.ToneModel(len(tokens)), "1", "tones",
-                                    per_commit=1)
+        pipeline.transcribe_pending(tables.recordings, tables.vocabulary, sources, table, str(tmp_path / "attempts"),
+                                    lambda: tones.ToneModel(len(tokens)), "1", "tones", per_commit=1)
         clips = read_clip_table(spark, table)
-        assert [(r.audio_source_id, r.transcript) for r in clips.where("model_name = 'tones'").orderBy(
-            "audio_source_id").collect()] == [(-2, "ab ca"), (-1, "ab ca")]
+        new = clips.where("model_name = 'tones'").orderBy("audio_source_id").collect()
+        assert [(r.audio_source_id, r.transcript) for r in new] == [(-2, "ab ca"), (-1, "ab ca")]
+        first, last = (int(t * 16000) for t in (new[0].start_time, new[0].end_time))
+        assert {r.clip_id for r in new} == {hashlib.md5(pcm[first * 2:last * 2]).hexdigest() + ".mp3"}
         assert clips.count() == before + 2
+        assert read_attempts(spark, str(tmp_path / "attempts")).count() == 2
 
 
 def test_repeated_writes_change_nothing(spark, odd, tmp_path):
