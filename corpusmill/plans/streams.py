@@ -15,6 +15,7 @@ from corpusmill.sources.catalog_store import CatalogStore
 from corpusmill.sources.tables import Tables, stream_table
 from corpusmill.streaming import catalog as catalog_stream
 from corpusmill.streaming import corpus
+from corpusmill.streaming import segments as segment_stream
 
 
 def stream_corpus(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
@@ -40,3 +41,10 @@ def stream_catalog(spark: SparkSession, root: str, work: str | None = None) -> D
     scans = stream_table(spark, root, "media_files")
     catalog_stream.run_catalog_stream(scans, Tables(spark, root).audio_files, work + "/catalog", work + "/_checkpoint")
     return CatalogStore(spark, work + "/catalog").read()
+
+
+def stream_segments(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The segments of all recordings after their frames arrived as a stream."""
+    work = work or run_dir(spark, "stream_segments")
+    segment_stream.run_segment_stream(stream_table(spark, root, "vad_frames"), work)
+    return segment_stream.segments_so_far(spark, work)
