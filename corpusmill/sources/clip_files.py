@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
-import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.matching import DEFAULT_MODEL
 from corpusmill.functions.wav import wav_bytes
-from corpusmill.operators.audio import TARGET_RATE, clip_audio_ids, cut_clips
-from corpusmill.session import ensure_importable, full_path
+from corpusmill.operators.audio import TARGET_RATE, cut_clips
+from corpusmill.session import full_path
 from corpusmill.sources.places import place
 
 MANIFEST = T.StructType([
@@ -27,59 +28,39 @@ def _file_name(clip_id: str, extension: str) -> str:
     return stem + extension
 
 
-def _writer(out_dir: str, encode, extension: str):
-    def write(batches):
-        fs, base = place(out_dir)
-        fs.create_dir(base, recursive=True)
-        for pdf in batches:
-            paths, sizes = [], []
-            for clip_id, pcm in zip(pdf["clip_id"], pdf["pcm"]):
-                data = encode(bytes(pcm))
-                path = f"{base}/{_file_name(clip_id, extension)}"
-                info = fs.get_file_info(path)
-                if info.type != pafs.FileType.File or info.size != len(data):
-                    # Written under a temporary name and moved into place, so a
-                    # retried task never leaves a half-written clip behind.
-                    tmp = f"{base}/_tmp-{uuid.uuid4().hex}{extension}"
-                    with fs.open_output_stream(tmp) as out:
-                        out.write(data)
-                    fs.move(tmp, path)
-                paths.append(path)
-                sizes.append(len(data))
-            yield pd.DataFrame({"clip_id": pdf["clip_id"], "path": paths, "n_bytes": sizes})
-    return write
-
-
-_CHOSEN = T.StructType([T.StructField("clip_id", T.StringType()), T.StructField("pcm", T.BinaryType())])
+def store_sound(fs: pafs.FileSystem, base: str, clip_id: str, extension: str, pieces: Iterable[bytes], n_bytes: int) -> str:
+    """Write a sound's file unless it is there, and return its path.
 
-
-def _chosen_row(row, pcm):
-    return (row.clip_id, pcm.tobytes())
+    It is written under a temporary name and moved into place, so a retried task never leaves half a file.
+    """
+    path = f"{base}/{_file_name(clip_id, extension)}"
+    info = fs.get_file_info(path)
+    if info.type != pafs.FileType.File or info.size != n_bytes:
+        tmp = f"{base}/_tmp-{uuid.uuid4().hex}{extension}"
+        with fs.open_output_stream(tmp) as out:
+            for piece in pieces:
+                out.write(piece)
+        fs.move(tmp, path)
+    return path
 
 
 def write_clip_files(clips: DataFrame, recordings: DataFrame, out_dir: str, pattern: str = DEFAULT_MODEL,
                      encode=wav_bytes, extension: str = ".wav") -> DataFrame:
     """Write each distinct clip audio once and return the manifest ``(clip_id, path, n_bytes)``.
 
-    Clips are first reduced to one representative per content id (a partial
-    aggregation, so a clip heard in thousands of recordings costs one row per
-    map task), and only the representatives' samples are cut and written.
+    The recordings are joined to their clips once.  Where a clip is cut, its
+    content id is worked out, and its file is written unless it exists.
     ``encode`` turns 16 kHz mono PCM into file bytes; WAVE by default.
     """
-    ensure_importable(clips.sparkSession)
-    ids = clip_audio_ids(clips, recordings, pattern)
-    reps = ids.groupBy("clip_id").agg(F.min(F.struct("audio_source_id", "model_name", "clip_seq")).alias("_k"))
-    reps = reps.select("clip_id", "_k.*")
-    slim = clips.select("audio_source_id", "model_name", "clip_seq", "start_time", "end_time")
-    keyed = slim.join(reps, ["audio_source_id", "model_name", "clip_seq"], "inner").select(
-        "audio_source_id", "model_name", "clip_seq", "start_time", "end_time", "clip_id")
-    chosen = cut_clips(keyed, recordings, "%", _chosen_row, _CHOSEN, extra=("clip_id",))
-    return write_sounds(chosen, out_dir, encode, extension)
+    where = full_path(clips.sparkSession, out_dir)
 
+    def write(_clip, pcm):
+        fs, base = place(where)
+        fs.create_dir(base, recursive=True)
+        clip_id, data = hashlib.md5(pcm).hexdigest() + ".mp3", encode(bytes(pcm))
+        return clip_id, store_sound(fs, base, clip_id, extension, [data], len(data)), len(data)
 
-def write_sounds(sounds: DataFrame, out_dir: str, encode=wav_bytes, extension: str = ".wav") -> DataFrame:
-    """Write the ``pcm`` of every row to a file named by its ``clip_id``; return the manifest."""
-    return sounds.mapInPandas(_writer(full_path(sounds.sparkSession, out_dir), encode, extension), MANIFEST)
+    return cut_clips(clips, recordings, pattern, write, MANIFEST).distinct()
 
 
 def write_segment_files(segments: DataFrame, recordings: DataFrame, out_dir: str) -> DataFrame:
@@ -89,5 +70,5 @@ def write_segment_files(segments: DataFrame, recordings: DataFrame, out_dir: str
     bound = lambda name: (F.round(F.col(f"_k.{name}") * TARGET_RATE) + 0.5) / TARGET_RATE
     spans = first.select(F.col("_k.audio_id").alias("audio_source_id"), F.lit("").alias("model_name"),
                          F.col("_k.segment_idx").alias("clip_seq"), bound("start_time").alias("start_time"),
-                         bound("end_time").alias("end_time"), "clip_id")
-    return write_sounds(cut_clips(spans, recordings, "%", _chosen_row, _CHOSEN, extra=("clip_id",)), out_dir)
+                         bound("end_time").alias("end_time"))
+    return write_clip_files(spans, recordings, out_dir, "%")
