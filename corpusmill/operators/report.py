@@ -39,7 +39,7 @@ def _language_line(lang: Column, hms: Column, clips: Column) -> Column:
                     clips.cast("string"), F.lit(" clips"))
 
 
-def _summary_rows(df: DataFrame, name: str | None, languages, cond: Column | None = None) -> list[Column]:
+def _summary_rows(df: DataFrame, name: str | Column | None, languages, cond: Column | None = None) -> list[Column]:
     """Aggregates for one total line and one line per language, as structs.
 
     One pass computes all of them with conditional sums; ``inline`` later
@@ -59,7 +59,8 @@ def _summary_rows(df: DataFrame, name: str | None, languages, cond: Column | Non
         hms = format_hms(t)
         seconds = seconds_of(t)
         if lang is None:
-            line = F.concat(F.lit(f"Duration of {name} : "), hms) if name is not None else F.lit(None)
+            shown = name if isinstance(name, Column) else F.lit(name)
+            line = F.concat(F.lit("Duration of "), shown, F.lit(" : "), hms)
             lang_col = F.lit(None).cast("string")
         else:
             lang_col = F.lit(lang)
@@ -83,6 +84,12 @@ def summary_lines(df: DataFrame, name: str, languages=DEFAULT_LANGUAGES) -> Data
     return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
 
+def dataset_lines(df: DataFrame, languages=DEFAULT_LANGUAGES) -> DataFrame:
+    """The same lines for every ``dataset`` that the rows name."""
+    rows = _summary_rows(df, F.col("dataset"), languages)
+    return df.groupBy("dataset").agg(F.array(*rows).alias("_rows")).select("dataset", F.inline("_rows"))
+
+
 def dataset_names(pattern: str = DEFAULT_MODEL, language: str = "cy") -> tuple[str, str, str]:
     """File names of the all, good and deduplicated exports of a model."""
     base = export_base(pattern)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.functions.matching import DEFAULT_MODEL
-from corpusmill.operators import curate, report
+from corpusmill.operators import compare, curate, report
 from corpusmill.sources.tables import Tables
 
 
@@ -163,3 +163,8 @@ def clip_word_counts(spark: SparkSession, root: str, pattern: str = DEFAULT_MODE
 def reuploaded_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Recordings uploaded more than once under different ids, found by the clip audio they share."""
     return curate.reuploaded_recordings(Tables(spark, root).clips)
+
+
+def model_word_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Word error rate between two models on every recording that both have transcribed."""
+    return compare.model_word_errors(Tables(spark, root).clips)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.functions.matching import DEFAULT_MODEL
-from corpusmill.operators import curate, export, report
+from corpusmill.operators import curate, export, merge, report
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_table
+from corpusmill.sources.corpus_store import CorpusStore
 from corpusmill.sources.tables import Tables, files_id, table_path
-from corpusmill.sources.tsv import read_tsv, write_tsv
+from corpusmill.sources.tsv import read_exports, read_tsv, replace_tsv, write_tsv
 
 
 def export_corpus(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
@@ -35,6 +36,27 @@ def export_roundtrip(spark: SparkSession, root: str, pattern: str = DEFAULT_MODE
     return read_tsv(spark, path)
 
 
+def merge_exports(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Merge the exports in ``folder`` into ``out/merged_clips.tsv``, one row per clip; they stay as they are.
+
+    ``out/hours.tsv`` reports the hours of each export read.
+    """
+    exports = read_exports(spark, folder)
+    replace_tsv(report.dataset_lines(exports), out, "hours.tsv")
+    return read_tsv(spark, replace_tsv(merge.best_clips(exports), out, "merged_clips.tsv"))
+
+
+def merge_duplicate_recordings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Give every recording one catalog row and each of its runs once; the repaired clip table.
+
+    In a ``work`` folder of an earlier run, its catalog and clip table are the ones repaired.
+    """
+    t = Tables(spark, root)
+    store = CorpusStore(spark, work or run_dir(spark, "corpus"))
+    store.publish(*merge.merge_duplicate_recordings(*(store.read() or (t.audio_files, t.clips))))
+    return store.read()[1].select(*merge.KEYED_COLUMNS)
+
+
 def append_clips(spark: SparkSession, root: str) -> DataFrame:
     """Append the clips table as one batch to a new clip table and read the table back."""
     table = run_dir(spark, "clip_table")

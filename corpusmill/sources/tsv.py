@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.schemas import EXPORT
+from corpusmill.session import full_path
 from corpusmill.sources.places import folder_of
 
 _OPTIONS = {
@@ -62,19 +63,38 @@ def replace_tsv(df: DataFrame, folder: str, name: str) -> str:
     return str(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType = EXPORT) -> DataFrame:
-    """Read an export back with its declared schema; 1/0 become booleans again.
-
-    ``multiLine`` lets quoted newlines through; it keeps each part file in
-    one task, and part files are as large as the partitions that wrote them.
-    """
+def _rows(spark: SparkSession, schema: T.StructType, **more: str) -> DataFrameReader:
     text_schema = T.StructType([
         T.StructField(f.name, T.IntegerType() if isinstance(f.dataType, T.BooleanType) else f.dataType)
         for f in schema.fields])
     # A quoted empty field is the empty string and an unquoted one is NULL;
     # the reader marks the former so that it is not taken for the latter.
     opts = dict(_OPTIONS, emptyValue=_EMPTY, multiLine="true", mode="FAILFAST")
-    df = spark.read.schema(text_schema).options(**opts).csv(path)
+    return spark.read.schema(text_schema).options(**opts, **more)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType = EXPORT) -> DataFrame:
+    """Read an export back with its declared schema; 1/0 become booleans again.
+
+    ``multiLine`` lets quoted newlines through; it keeps each part file in
+    one task, and part files are as large as the partitions that wrote them.
+    """
+    return _typed(_rows(spark, schema).csv(path), schema)
+
+
+def read_exports(spark: SparkSession, folder: str, schema: T.StructType = EXPORT) -> DataFrame:
+    """The rows of all exports in ``folder``, each with its export's name in ``dataset``.
+
+    An export may be one file or a folder of part files.  Names that start with ``_`` or ``.`` are left out.
+    """
+    base = folder_of(spark, full_path(spark, folder))[0].toUri().getPath().rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substr(path, F.locate(base, path) + len(base))
+    named = _rows(spark, schema, recursiveFileLookup="true").csv(folder).withColumn("dataset", F.substring_index(below, "/", 1))
+    return _typed(named, schema, "dataset")
+
+
+def _typed(df: DataFrame, schema: T.StructType, *more: str) -> DataFrame:
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
@@ -83,4 +103,4 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = EXPORT) -> D
         elif isinstance(field.dataType, T.StringType):
             c = F.when(c == F.lit(_EMPTY), F.lit("")).otherwise(c)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *more)
