@@ -1,9 +1,10 @@
 """Documents that contain benchmark items, found by SimHash windows of the items' sizes.
 
 Only built-in functions run here.  A window of a document is worth a look only
-if it shares a run of ``shingle`` words with an item, so the scan of the texts
-looks each run up among the items' runs and lays a window of the item's size
-over every match.  The windows' SimHash fingerprints are then looked up in an
+if it shares a run of ``shingle`` words with an item.  The scan of the texts asks
+a bitmap of fixed size whether an item may have a run, a join then decides, and
+a window of the item's size is laid over every match.  An item of fewer words is a
+single run.  The windows' SimHash fingerprints are then looked up in an
 index of the items' fingerprints: two fingerprints within ``radius`` bits agree
 in at least one of radius + 1 blocks, so a join on equal blocks finds them all.
 
@@ -15,13 +16,15 @@ What either way finds counts as a leak if the exact similarity confirms it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.binding import let
 
-#: Different word runs of all items up to which the text scan looks them up in a set of literals.
-RUN_LIMIT = 200_000
+#: Words of 64 bits in the bitmap of word runs.  With more runs it lets more through to the join, which decides.
+BITMAP_WORDS = 1 << 15
 
 
 def _words(text: str) -> Column:
@@ -34,10 +37,21 @@ def _run(words: Column, at: Column, shingle: int) -> Column:
 
 
 def _runs(words: Column, shingle: int) -> Column:
-    """Hashes of all runs of ``shingle`` words; none for shorter texts."""
-    return F.when(F.size(words) >= shingle,
-                  F.transform(F.sequence(F.lit(0), F.size(words) - shingle), lambda i: _run(words, i, shingle))
-                  ).otherwise(F.array().cast("array<long>"))
+    """Hashes of all runs of ``shingle`` words; a shorter list is one run (a hash skips missing words)."""
+    last = F.greatest(F.size(words) - shingle, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: _run(words, i, shingle))
+
+
+def _bitmap(runs: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a hash may be among the ``run`` column; it never says no to one that is."""
+    place = F.pmod(F.shiftright("run", 6), F.lit(BITMAP_WORDS)).cast("int")
+    bit = lambda run: F.call_function("shiftleft", F.lit(1).cast("long"), run.bitwiseAND(F.lit(63)).cast("int"))
+    words = [0] * BITMAP_WORDS
+    for at, held in runs.groupBy(place.alias("at")).agg(F.bit_or(bit(F.col("run")))).collect():
+        words[at] = held
+    # The optimizer turns this into one constant array.
+    table = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
+    return lambda run: F.get(table, F.pmod(F.shiftright(run, 6), F.lit(BITMAP_WORDS)).cast("int")).bitwiseAND(bit(run)) != 0
 
 
 def _fingerprint(words: Column) -> Column:
@@ -77,29 +91,31 @@ def _rarest_runs(known: DataFrame, shingle: int, similarity: float) -> DataFrame
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8,
-               radius: int = 15) -> DataFrame:
+               radius: int = 7) -> DataFrame:
     """doc_id, item_id, similarity: each document and benchmark item that a passage of it repeats.
 
     A passage is a window of as many words as the item has, aligned by a shared run of ``shingle`` words; it repeats
     the item if their word runs have a weighted Jaccard similarity of at least ``similarity``.  Letter case and
-    punctuation don't count.  Null texts, null ids and items of fewer than ``shingle`` words match nothing; repeated
-    rows give one result.  ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are not read.
+    punctuation don't count.  An item of fewer than ``shingle`` words is repeated where all its words follow one another.
+    Null texts, null ids and items without words match nothing; repeated rows give one result.  ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are not read.
     """
     known = items.select("item_id", _words("text").alias("item")).where(
-        F.col("item_id").isNotNull() & (F.size("item") >= shingle)).distinct()
+        F.col("item_id").isNotNull() & (F.size("item") > 0)).distinct()
     runs = known.select(F.size("item").alias("length"), F.posexplode(_runs(F.col("item"), shingle)).alias("j", "run")).distinct()
     longest = runs.agg(F.max("length")).first()[0] or shingle
-    seen = [r[0] for r in runs.select("run").distinct().limit(RUN_LIMIT + 1).collect()]
+    sizes = [r[0] for r in runs.select(F.least("length", F.lit(shingle))).distinct().collect()]
+    may_be_run = _bitmap(runs)
 
     def hits(words: Column) -> Column:
-        def look(i: Column) -> Column:
-            near = F.transform(F.sequence(i - longest, i + longest), lambda k: F.when(k >= 0, F.get(words, k)))
-            return F.struct(i.alias("i"), _run(words, i, shingle).alias("run"), near.alias("near"))
+        def of_size(size: int) -> Column:
+            def look(i: Column) -> Column:
+                near = F.transform(F.sequence(i - longest, i + longest), lambda k: F.when(k >= 0, F.get(words, k)))
+                return F.struct(i.alias("i"), _run(words, i, size).alias("run"), near.alias("near"))
 
-        places = F.sequence(F.lit(0), F.size(words) - shingle)
-        if len(seen) <= RUN_LIMIT:
-            places = F.filter(places, lambda i: _run(words, i, shingle).isin(seen or [0]))
-        return F.when(F.size(words) >= shingle, F.transform(places, look))
+            places = F.filter(F.sequence(F.lit(0), F.size(words) - size), lambda i: may_be_run(_run(words, i, size)))
+            return F.when(F.size(words) >= size, F.transform(places, look)).otherwise(F.array())
+
+        return F.flatten(F.array(*map(of_size, sizes or [shingle])))
 
     found = (docs.select("doc_id", F.explode_outer(let(_words("text"), hits)).alias("hit"))
              .where("doc_id is not null and hit is not null").select("doc_id", "hit.*"))
@@ -117,10 +133,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
                                                 F.transform(runs, lambda run: key(-1, run))))
     index = (_rarest_runs(known, shingle, similarity)
              .select("item_id", "runs", "rare", F.size("item").alias("length"), _fingerprint(F.col("item")).alias("print")))
-    rare = [r[0] for r in index.select(F.explode("rare")).distinct().limit(RUN_LIMIT + 1).collect()]
-    looked_up = F.array_distinct("held")
-    if len(rare) <= RUN_LIMIT:
-        looked_up = F.filter(looked_up, lambda run: run.isin(rare or [0]))
+    looked_up = F.filter(F.array_distinct("held"), _bitmap(index.select(F.explode("rare").alias("run"))))
     differ = F.bit_count("differ")
     # A pair that agrees in several blocks or rare runs counts at the first of them.
     first_block = ~F.exists(F.sequence(F.lit(0), F.lit(radius)), lambda k: (k < F.col("block")) & (part(F.col("differ"), k) == 0))
@@ -135,5 +148,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark item."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that repeat a benchmark item.
+
+    Every row is judged by its own text, also where a doc_id is missing or repeated.
+    """
+    key = F.struct("doc_id", F.xxhash64("text"))
+    found = find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(found, key == F.col("leak"), "left_anti")

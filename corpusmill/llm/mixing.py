@@ -3,30 +3,32 @@
 A text belongs to every domain to some degree: a naive Bayes classifier over
 letter frequencies, learned from labelled documents, gives its probabilities.
 Each document then gets a rate of at least 0, the number of times to use it on
-average, such that the expected tokens of every domain match the targets.  Of
-all such rates these have the least squared distance from 1, summed over tokens:
-1 less a price for each domain's share in the document, but at least 0.  Newton's
-method finds the prices.  Only built-in functions run on the documents.
+average, such that the expected tokens of every domain match the targets.  The
+rates are found by projected gradient steps on the squared distance from these
+targets: all start at 1, move against the gradient and stop at 0.  A domain's
+step is as long as its own tokens allow, so rare domains are as fast as common ones.
+Only built-in functions run on the documents.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.binding import let
 from corpusmill.llm.workspace import Workspace
 
-#: Letters whose frequencies tell European languages and their spellings apart.
-LETTERS = "acdehiklortuwyzàâçèéêäöüßñóíú"
-#: Letters that a text's evidence counts as at most; neighbouring letters depend on each other.
-EVIDENCE = 60.0
-#: Domains that a classifier may have; its tables and the solver's totals grow with them.
-MOST_DOMAINS = 1000
+#: Letters by whose frequencies domains are told apart, and the labelled documents of each domain to learn them from.
+LETTERS, SAMPLE = 16, 500
+#: Up to so many letters each one counts in full.  Neighbouring letters depend on each other, so beyond that
+#: the weight of a text's evidence grows with the square root of its letters.
+INDEPENDENT = 60.0
 
 
-def _counts(text: str, letters: str) -> Column:
+def _counts(text: str, letters: list[str]) -> Column:
     """How often each letter occurs in a text."""
     size = F.octet_length(F.col(text))
     return F.array(*((size - F.octet_length(F.replace(F.col(text), F.lit(x), F.lit("")))) / len(x.encode()) for x in letters))
@@ -40,95 +42,114 @@ def _table(rows: list[list[float]]) -> Column:
     return F.array(*(F.array(*map(F.lit, row)) for row in rows))
 
 
-def _rate(posterior: Column, prices: list[float]) -> Column:
-    return F.greatest(F.lit(0.0), 1 - _dot(posterior, F.array(*map(F.lit, prices))))
-
-
-def _moments(cells: DataFrame, prices: np.ndarray) -> np.ndarray:
-    """Sums of tokens * q * q' over the cells with a rate above 0, where q is 1 followed by the posterior."""
-    used = cells.where(_rate(F.col("p"), prices.tolist()) > 0).select("tokens", F.concat(F.array(F.lit(1.0)), "p").alias("q"))
-    pairs = (used.select("q", "tokens", F.posexplode("q").alias("a", "x")).where("x > 0")
-             .select("a", (F.col("tokens") * F.col("x")).alias("weight"), F.posexplode("q").alias("b", "y")).where("y > 0"))
-    sums = np.zeros((len(prices) + 1, len(prices) + 1))
-    for a, b, x in pairs.groupBy("a", "b").agg(F.sum(F.col("weight") * F.col("y"))).collect():
-        sums[a, b] = x
-    return sums
-
-
-def _solve(cells: DataFrame, tokens: int, want: dict[str, float], tolerance: float, steps: int) -> list[float]:
-    """The prices at which each domain's share of ``tokens`` is as wanted; an error if ``steps`` don't lead there."""
-    goal = np.array(list(want.values()))
-    prices, move, pace, slope, least = np.zeros(len(goal)), np.zeros(len(goal)), 1.0, 0.0, np.inf
-    for _ in range(steps):
-        trial = prices + pace * move
-        sums, rate = _moments(cells, trial) / tokens, np.r_[1.0, -trial]
-        # The prices are right where this convex function is least; its slope is the miss.
-        value = rate @ sums @ rate / 2 + goal @ trial
-        if value > least + 1e-4 * pace * slope:
-            pace /= 2
-            continue
-        prices, least, shares = trial, value, (sums @ rate)[1:]
-        if np.abs(shares - goal).max() <= tolerance:
-            return prices.tolist()
-        # Domains without any used tokens have no curvature.
-        bend = sums[1:, 1:] + np.diag(1e-9 + 1e-6 * sums[0, 1:])
-        move, pace = np.linalg.solve(bend, shares - goal), 1.0
-        slope = (goal - shares) @ move
-    reached = ", ".join(f"{x}: {a:.4f} instead of {b:.4f}" for x, a, b in zip(want, shares, goal) if abs(a - b) > tolerance)
-    raise ValueError(f"the documents can't be mixed to the target shares; reached {reached}")
-
-
-def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None,
-                 letters: str = LETTERS, tolerance: float = 1e-3, steps: int = 200) -> DataFrame:
+def _rate(posterior: Column, steps: list[list[float]]) -> Column:
+    """1 after all gradient steps, each projected to what is at least 0."""
+    if not steps:
+        return F.lit(1.0)
+    return F.aggregate(_table(steps), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - _dot(posterior, step)))
+
+
+def _solve(cells: DataFrame, want: dict[str, float], tolerance: float, most: int) -> list[list[float]]:
+    """The gradient steps after which each domain's share of all tokens is as wanted; an error if ``most`` don't lead there."""
+    def totals(steps: list[list[float]]) -> list[float]:
+        used = F.col("tokens") * _rate(F.col("p"), steps)
+        return list(cells.agg(*(F.sum(used * F.get("p", F.lit(k))) for k in range(len(want)))).first())
+
+    expected = totals([])
+    tokens, goal, steps, reached = sum(expected), list(want.values()), [], expected
+    while max(abs(x / tokens - g) for x, g in zip(reached, goal)) > tolerance:
+        if len(steps) == most:
+            off = ", ".join(f"{d}: {x / tokens:.4f} instead of {g:.4f}" for d, x, g in zip(want, reached, goal) if abs(x / tokens - g) > tolerance)
+            raise ValueError(f"the documents can't be mixed to the target shares; reached {off}")
+        # No domain's total can change by more than its expected tokens for each unit of rate, so this never overshoots.
+        steps.append([(x - g * tokens) / max(e, 1e-9 * tokens) for x, g, e in zip(reached, goal, expected)])
+        reached = totals(steps)
+    return steps
+
+
+def _tokens() -> Column:
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def _whole(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.coalesce("text", F.lit("")))
+
+
+def learn_domains(work: Workspace, docs: DataFrame, labelled: DataFrame, letters: int = LETTERS, sample: int = SAMPLE) -> tuple[list[str], Callable[[], Column]]:
+    """The domains of ``labelled`` (doc_id, domain), and their probabilities as a function of the column ``text``.
+
+    The letters and their frequencies are learned from at most ``sample`` labelled documents of each domain.  Those
+    letters are taken whose frequencies differ most between the domains, by mutual information.
+    """
+    known = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    sizes = sorted(known.groupBy("domain").count().collect())
+    turn = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = known.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "domain")
+    counts = work.save(docs.select("doc_id", "text").join(chosen, "doc_id").select("domain", F.explode(F.split("text", "")).alias("letter"))
+                       .groupBy("domain", "letter").agg(F.count("*").alias("n")).where(F.col("letter").rlike(r"^\p{L}$")), "letters")
+    domains, all_letters = (counts.groupBy(by).agg(F.sum("n").alias(f"n_{by}")) for by in ("domain", "letter"))
+    gain = F.sum(F.col("n") * F.log(F.col("n") * counts.agg(F.sum("n")).scalar() / (F.col("n_domain") * F.col("n_letter"))))
+    best = (counts.join(domains, "domain").join(all_letters, "letter").groupBy("letter").agg(gain.alias("gain"), F.collect_list(F.struct("domain", "n")).alias("n"))
+            .orderBy(F.desc("gain"), "letter").limit(letters).collect())
+
+    names, total = [r[0] for r in sizes], sum(r[1] for r in sizes)
+    prior = [log(r[1] / total) for r in sizes]
+    seen = [[dict(r["n"]).get(name, 0) + 1 for r in best] for name in names]
+    table = [[log(n / sum(row)) for n in row] for row in seen]
+
+    def posterior() -> Column:
+        size = lambda counts: F.greatest(F.lit(1.0), F.aggregate(counts, F.lit(0.0), lambda s, x: s + x))
+        odds = lambda counts: let(F.least(F.lit(1.0), F.sqrt(INDEPENDENT / size(counts))), lambda w: F.zip_with(
+            _table(table), F.array(*map(F.lit, prior)), lambda row, p: p + w * _dot(row, counts)))
+        counted = _counts("text", [r["letter"] for r in best]).cast("array<double>")
+        shares = let(let(counted, odds), lambda o: let(F.array_max(o), lambda top: F.transform(o, lambda x: F.exp(x - top))))
+        return let(shares, lambda e: let(F.aggregate(e, F.lit(0.0), lambda s, x: s + x), lambda n: F.transform(e, lambda x: F.round(x / n, 3))))
+
+    return names, posterior
+
+
+def solve_rates(work: Workspace, rows: DataFrame, domains: list[str], targets: dict[str, float] | None = None, tolerance: float = 1e-3,
+                steps: int = 1000) -> list[list[float]]:
+    """The gradient steps that lead from rate 1 to the targets, for ``rows`` (p, n_tokens)."""
+    unknown = sorted(x for x, share in (targets or {}).items() if share > 0 and x not in domains)
+    if unknown:
+        raise ValueError(f"no labelled documents for the target domains {', '.join(unknown)}")
+    # Documents with equal posteriors get equal rates, so there is one row for each posterior.
+    cells = work.save(rows.groupBy("p").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
+    want = {x: (targets or dict.fromkeys(domains, 1 / len(domains))).get(x, 0.0) for x in domains}
+    return [] if cells.isEmpty() else _solve(cells, want, tolerance, steps)
+
+
+def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, **settings) -> DataFrame:
     """doc_id, n_tokens, posterior (map of domain to probability) and rate, one row per row of ``docs``.
 
     ``labelled`` (doc_id, domain) names some documents' domains; ``targets`` maps each domain to its share of all
     tokens, by default equal ones.  Every share is met within ``tolerance``; if that takes more than ``steps`` or a
     target names a domain without labelled documents, a ValueError says so.  Without any tokens every rate is 1.
     Null texts count as empty: such documents have the prior probabilities and no tokens.  Rows without an id or a
-    domain teach nothing; without any labelled document every rate is 1 and the posterior an empty map.
+    domain teach nothing; without any labelled document every rate is 1 and the posterior an empty map.  The driver
+    gets one row a domain.  ``settings`` are those of :func:`solve_rates`.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    text = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    rows = work.save(text.select("doc_id", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"),
-                                 _counts("text", letters).alias("counts")), "counts")
-
-    known = rows.join(labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct(), "doc_id")
-    sums = known.groupBy("domain").agg(F.count("*").alias("n"), *(F.sum(F.get("counts", F.lit(k))).alias(f"c{k}") for k in range(len(letters))))
-    learned = sorted(sums.limit(MOST_DOMAINS + 1).collect())
-    if len(learned) > MOST_DOMAINS:
-        raise ValueError(f"more than {MOST_DOMAINS} domains")
-    if not learned:
-        return rows.select("doc_id", "n_tokens", F.create_map().cast("map<string,double>").alias("posterior"), F.lit(1.0).alias("rate"))
-
-    from math import log
-
-    names, total = [r[0] for r in learned], sum(r[1] for r in learned)
-    unknown = sorted(x for x, share in (targets or {}).items() if share > 0 and x not in names)
-    if unknown:
-        raise ValueError(f"no labelled documents for the target domains {', '.join(unknown)}")
-    prior = [log(r[1] / total) for r in learned]
-    letter = [[log((c + 1) / (sum(r[2:]) + len(letters))) for c in r[2:]] for r in learned]
-
-    def posterior(counts: Column) -> Column:
-        weight = let(F.aggregate(counts, F.lit(0.0), lambda s, x: s + x), lambda n: F.least(F.lit(1.0), EVIDENCE / F.greatest(n, F.lit(1.0))))
-        odds = let(weight, lambda w: F.zip_with(_table(letter), F.array(*map(F.lit, prior)), lambda row, p: p + w * _dot(row, counts)))
-        shares = let(odds, lambda o: let(F.array_max(o), lambda top: F.transform(o, lambda x: F.exp(x - top))))
-        return let(shares, lambda e: let(F.aggregate(e, F.lit(0.0), lambda s, x: s + x), lambda n: F.transform(e, lambda x: F.round(x / n, 3))))
-
-    rows = work.save(rows.select("doc_id", "n_tokens", posterior(F.col("counts")).alias("p")), "posteriors")
-    work.drop("counts")
-
-    # Documents with equal posteriors get equal rates, so the solver works on one row for each posterior.
-    cells = work.save(rows.groupBy("p").agg(F.sum("n_tokens").alias("tokens")), "cells")
-    tokens = cells.agg(F.sum("tokens")).first()[0]
-    want = {x: (targets or dict.fromkeys(names, 1 / len(names))).get(x, 0.0) for x in names}
-    prices = _solve(cells, tokens, want, tolerance, steps) if tokens else [0.0] * len(names)
-    return rows.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("posterior"),
-                       _rate(F.col("p"), prices).alias("rate"))
+    domains, posterior = learn_domains(work, docs, labelled)
+    if not domains:
+        return _whole(docs).select("doc_id", _tokens().alias("n_tokens"), F.create_map().cast("map<string,double>").alias("posterior"), F.lit(1.0).alias("rate"))
+    rows = work.save(_whole(docs).select("doc_id", _tokens().alias("n_tokens"), posterior().alias("p")), "posteriors")
+    steps = solve_rates(work, rows, domains, targets, **settings)
+    return rows.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("posterior"), _rate(F.col("p"), steps).alias("rate"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with the column ``rate`` of :func:`domain_rates`; documents with rate 0 are not in the mixture."""
-    rates = domain_rates(docs, labelled, targets).where("doc_id is not null").groupBy("doc_id").agg(F.first("rate").alias("rate"))
-    return docs.select(*(c for c in docs.columns if c != "rate")).join(rates, "doc_id").where("rate > 0")
+    """``docs`` with the column ``rate`` of :func:`domain_rates`; documents with rate 0 are not in the mixture.
+
+    Every row gets the rate of its own text, also where a doc_id is missing or repeated.  A column called ``rate`` is
+    replaced.  The texts are read twice and never shuffled.
+    """
+    work = Workspace(docs.sparkSession, "mixing")
+    domains, posterior = learn_domains(work, docs, labelled)
+    rate = F.lit(1.0)
+    if domains:
+        steps = solve_rates(work, _whole(docs).select(_tokens().alias("n_tokens"), posterior().alias("p")), domains, targets)
+        rate = let(posterior(), lambda p: _rate(p, steps))
+    own = _whole(docs.withColumn("_own", F.col("text"))).withColumn("rate", rate).withColumn("text", F.col("_own"))
+    return own.where("rate > 0").select(*(c for c in docs.columns if c != "rate"), "rate")

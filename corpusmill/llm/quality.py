@@ -114,6 +114,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without those that score below ``threshold``; all their columns stay."""
+    """``docs`` without those that score below ``threshold``; all their columns stay.
+
+    Null and empty texts are judged by the bias alone.  Without any label to learn from, nothing is rejected.
+    """
     weights = fit(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
-    return docs.where(scorer(docs, weights)("text") >= threshold)
+    return docs.where(scorer(docs, weights)("text") >= threshold) if weights.any() else docs

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusmill.llm.workspace import Workspace, map_bytes
+from corpusmill.llm.workspace import Workspace, read_part
 
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
@@ -43,13 +43,14 @@ def count_tokens(spark: SparkSession, path: str, end: int, kind: str = "<u2", le
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, size, at in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = map_bytes(name)[: size * wide].view(kind)
-                ends = np.flatnonzero(tokens[at: at + block] == end) + at
+                # A document that starts at the block's end has its first tokens behind it.
+                part = read_part(name, at * wide, min(block + 1 + lead, size - at) * wide).view(kind)
+                ends = np.flatnonzero(part[:block] == end) + at
                 starts = ends[ends + 1 < size] + 1
                 if at == 0:
                     starts = np.r_[0, starts]
                 stops = ends[at > 0:].tolist() + [None] * (len(starts) - len(ends[at > 0:]))
-                heads = [tokens[s: s + lead].astype(np.int64).tolist() for s in starts]
+                heads = [part[s - at: s - at + lead].astype(np.int64).tolist() for s in starts]
                 yield pa.RecordBatch.from_pydict(
                     {"file": [name], "size": [size], "at": [at], "starts": [starts.tolist()], "stops": [stops], "heads": [heads],
                      "n": [len(starts)], "first_end": [int(ends[0]) if len(ends) else None]}, schema)

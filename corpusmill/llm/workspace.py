@@ -58,6 +58,15 @@ def write_bytes(uri: str, data: bytes) -> None:
     store.move(part, path)
 
 
+def read_part(uri: str, start: int, n: int) -> np.ndarray:
+    """At most ``n`` bytes of a file from ``start`` on; nothing else of it is read."""
+    from pyarrow import fs
+
+    store, path = (fs.LocalFileSystem(), _local(uri)) if _local(uri) else fs.FileSystem.from_uri(uri)
+    with store.open_input_file(path) as source:
+        return np.frombuffer(source.read_at(max(0, min(n, source.size() - start)), start), np.uint8)
+
+
 def map_bytes(uri: str) -> np.ndarray:
     """The bytes of a file: memory-mapped on a mounted folder, else fetched from its store."""
     if _local(uri):

@@ -2,7 +2,9 @@
 
 import collections
 import hashlib
+import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -113,12 +115,48 @@ def test_quality_is_learned_and_holds_on_unseen_texts(spark):
     assert np.mean([r.predicted == int(r.doc_id % 3 > 0) for r in unseen]) > 0.95
 
 
+def test_without_labels_nothing_is_rejected(spark, rows):
+    none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    assert quality.keep_good(table(spark, rows), none).count() == len(rows)
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
-    items = [(i, prose(1000 + i, 40 + i)) for i in range(5)] + [(50, "too short"), (51, None)]
+    items = [(i, prose(1000 + i, 40 + i)) for i in range(5)] + [(50, "Quite short, this one"), (51, None), (52, "..."), (53, "twoword item")]
     docs = [(i, prose(i, 200)) for i in range(10)] + [(20 + i, f"{prose(i, 30)}, {items[i][1].upper()}. {prose(i, 9)}") for i in range(5)]
     docs += [(30, items[2][1].replace(" ", "  ")), (31, items[3][1][:60]), (32, None), (33, "")]
+    docs += [(40, "so: quite short THIS one."), (41, "quite short this"), (42, "twoword item"), (43, "twoword items"), (44, prose(7, 9) + " quite short this one")]
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(20 + i, i) for i in range(5)} | {(30, 2), (40, 50), (42, 53), (44, 50)}
+
+
+def plain_leaks(docs, items, similarity=0.8):
+    """Every pair of a document and an item that some window of the item's size repeats, found by trying them all."""
+    split = lambda t: [w for w in re.split(r"[\W_]+", (t or "").lower()) if w]
+    runs = lambda w: collections.Counter(tuple(w[i: i + 5]) for i in range(max(1, len(w) - 4)))
+    found = set()
+    for (i, text), (j, item) in itertools.product(docs, items):
+        words, wanted = split(text), split(item)
+        for at in range(max(0, len(words) - 4)):
+            held, own = runs(words[at: at + len(wanted)]), runs(wanted)
+            shared = (held & own).total()
+            if shared / (held | own).total() >= similarity:
+                found.add((i, j))
+    return found
+
+
+@pytest.mark.parametrize("bits", [decontaminate.BITMAP_WORDS, 1])
+def test_leaks_match_all_windows(spark, monkeypatch, bits):
+    # A bitmap of one word lets nearly every run through; the result must not depend on that.
+    monkeypatch.setattr(decontaminate, "BITMAP_WORDS", bits)
+    items, docs = [(i, prose(3000 + i, 30 + 20 * i)) for i in range(8)], []
+    for k in range(60):
+        words = items[k % 8][1].split()
+        for change in range(k // 8):
+            words[(7 * change + k) % len(words)] = f"other{change}"
+        docs.append((k, f"{prose(k, k % 9)} {' '.join(words[k % 3:])} {prose(k + 1, k % 11)}"))
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert got == {(20 + i, i) for i in range(5)} | {(30, 2)}
+    want = plain_leaks(docs, items)
+    assert 10 < len(want) < 50 and got == want
 
 
 def test_leaks_followed_by_a_repeated_word_are_found(spark):
@@ -149,6 +187,31 @@ def test_mixing_meets_its_targets_for_rare_domains(spark):
     assert all(abs(sum(r.n_tokens * r.rate * r.posterior[k] for r in got) / total - 0.25) < 0.002 for k in letters)
 
 
+def test_rates_equal_plain_gradient_steps(spark):
+    letters = {"a": "aaa bbb ", "b": "ccc bbb ", "c": "ddd aaa "}
+    docs = [(i, letters["abc"[i % 7 % 3]] * (3 + i % 5) + "ccc " * (i % 3)) for i in range(90)]
+    known = spark.createDataFrame([(i, "abc"[i % 7 % 3]) for i in range(90)], "doc_id long, domain string")
+    goal = {"a": 0.2, "b": 0.3, "c": 0.5}
+    got = mixing.domain_rates(table(spark, docs), known, goal).collect()
+    tokens, p = np.array([r.n_tokens for r in got], float), np.array([[r.posterior[d] for d in goal] for r in got])
+    rates, want, reached = np.ones(len(got)), np.array(list(goal.values())) * tokens.sum(), tokens @ p
+    while np.abs(reached - want).max() > 1e-3 * tokens.sum():
+        rates = np.maximum(0, rates - p @ ((reached - want) / (tokens @ p)))
+        reached = (tokens * rates) @ p
+    assert np.allclose(rates, [r.rate for r in got], atol=1e-9) and rates.std() > 0.1
+
+
+def test_rates_belong_to_rows(spark):
+    docs = [(i, "aaa " * 9 if i % 4 else "ccc " * 9) for i in range(40)] + [(1, "ccc " * 9), (None, "ccc " * 9), (None, "aaa " * 9), (50, None), (51, "")]
+    known = spark.createDataFrame([(i, "a" if i % 4 else "c") for i in range(4, 40)], "doc_id long, domain string")
+    got = mixing.mix(table(spark, docs).withColumn("rate", F.lit("old")), known)
+    assert got.columns == ["doc_id", "text", "score", "component_id", "rate"]
+    rows = got.collect()
+    assert len(rows) == len(docs) and len({round(r.rate, 6) for r in rows if r.text == "ccc " * 9}) == 1
+    assert sorted(map(str, (r.text for r in rows))) == sorted(str(t) for _, t in docs)
+    assert mixing.mix(table(spark, docs), known.limit(0)).where("rate = 1").count() == len(docs)
+
+
 def test_mixing_refuses_targets_out_of_reach(spark):
     # Nothing tells the domains apart, so both always get half of the tokens.
     docs = [(i, "same words") for i in range(20)]
