@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.binding import let
@@ -23,6 +23,8 @@ from corpusmill.llm.workspace import Workspace
 
 #: Letters by whose frequencies domains are told apart, and the labelled documents of each domain to learn them from.
 LETTERS, SAMPLE = 16, 500
+#: Learned documents up to which their ids and domains are sent to every worker, so that no texts are shuffled.
+BROADCAST_SAMPLE = 500_000
 #: Up to so many letters each one counts in full.  Neighbouring letters depend on each other, so beyond that
 #: the weight of a text's evidence grows with the square root of its letters.
 INDEPENDENT = 60.0
@@ -78,13 +80,16 @@ def _whole(docs: DataFrame) -> DataFrame:
 def learn_domains(work: Workspace, docs: DataFrame, labelled: DataFrame, letters: int = LETTERS, sample: int = SAMPLE) -> tuple[list[str], Callable[[], Column]]:
     """The domains of ``labelled`` (doc_id, domain), and their probabilities as a function of the column ``text``.
 
-    The letters and their frequencies are learned from at most ``sample`` labelled documents of each domain.  Those
+    The letters and their frequencies are learned from about ``sample`` labelled documents of each domain, or all if it has fewer.  Those
     letters are taken whose frequencies differ most between the domains, by mutual information.
     """
     known = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
     sizes = sorted(known.groupBy("domain").count().collect())
-    turn = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "domain")
+    # Each domain's documents are taken by a hash of their id, at a share that gives about ``sample``.
+    share = F.create_map(*(F.lit(x) for name, n in sizes for x in (name, min(1.0, sample / n)))) if sizes else F.create_map().cast("map<string,double>")
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.try_element_at(share, "domain") * (1 << 20))
+    if sum(min(n, sample) for _, n in sizes) <= BROADCAST_SAMPLE:
+        chosen = F.broadcast(chosen)
     counts = work.save(docs.select("doc_id", "text").join(chosen, "doc_id").select("domain", F.explode(F.split("text", "")).alias("letter"))
                        .groupBy("domain", "letter").agg(F.count("*").alias("n")).where(F.col("letter").rlike(r"^\p{L}$")), "letters")
     domains, all_letters = (counts.groupBy(by).agg(F.sum("n").alias(f"n_{by}")) for by in ("domain", "letter"))
