@@ -17,27 +17,35 @@ from corpusmill.session import ensure_importable
 OTHER_MODEL = "voxhen/wav2vec2-base-cy"
 
 
-def edits(a: Sequence, b: Sequence) -> int:
-    """The fewest insertions, deletions and substitutions that turn ``a`` into ``b``.
+def rises_and_falls(a: Sequence, b: Sequence) -> tuple[int, int]:
+    """Where the number of edits from a start of ``a`` to all of ``b`` rises and falls by one as that start grows.
 
-    A column of the usual table is kept as two whole numbers, whose bits say
-    where it rises and falls by one; so one step takes in a whole word of ``b``.
+    A column of the usual table is kept as these two whole numbers, one bit for
+    each word of ``a``; so one step takes in a whole word of ``b``.
     """
-    if not a:
-        return len(b)
     places: dict = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
-    whole, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    whole = (1 << len(a)) - 1
     rises, falls = whole, 0
     for word in b:
         same = places.get(word, 0)
         level = (((same & rises) + rises) ^ rises) | same | falls
         right_up, right_down = falls | (whole & ~(level | rises)), rises & level
-        distance += bool(right_up & last) - bool(right_down & last)
         right_up, right_down = right_up << 1 | 1, right_down << 1
         rises, falls = (right_down | ~(same | falls | right_up)) & whole, right_up & (same | falls) & whole
-    return distance
+    return rises, falls
+
+
+def edits(a: Sequence, b: Sequence) -> int:
+    """The fewest insertions, deletions and substitutions that turn ``a`` into ``b``."""
+    rises, falls = rises_and_falls(a, b)
+    return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def plain_word(word: str) -> str:
+    """A word without letter case and with its accents composed."""
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).casefold())
 
 
 def model_word_errors(clips: DataFrame, reference: str = DEFAULT_MODEL, hypothesis: str = OTHER_MODEL) -> DataFrame:
@@ -57,8 +65,7 @@ def model_word_errors(clips: DataFrame, reference: str = DEFAULT_MODEL, hypothes
 
     @F.pandas_udf("long")
     def differ(a: pd.Series, b: pd.Series) -> pd.Series:
-        plain = lambda words: [unicodedata.normalize("NFC", unicodedata.normalize("NFC", w).casefold()) for w in words]
-        return pd.Series([edits(plain(x), plain(y)) for x, y in zip(a, b)], dtype="int64")
+        return pd.Series([edits([*map(plain_word, x)], [*map(plain_word, y)]) for x, y in zip(a, b)], dtype="int64")
 
     n = F.size("reference").cast("long")
     return both.select("audio_source_id", n.alias("reference_words"), F.size("hypothesis").cast("long").alias("hypothesis_words"),

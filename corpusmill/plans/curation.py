@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.functions.matching import DEFAULT_MODEL
-from corpusmill.operators import compare, curate, report
+from corpusmill.operators import combine, compare, curate, report
 from corpusmill.sources.tables import Tables
 
 
@@ -168,3 +168,8 @@ def reuploaded_recordings(spark: SparkSession, root: str) -> DataFrame:
 def model_word_errors(spark: SparkSession, root: str) -> DataFrame:
     """Word error rate between two models on every recording that both have transcribed."""
     return compare.model_word_errors(Tables(spark, root).clips)
+
+
+def combine_models(spark: SparkSession, root: str) -> DataFrame:
+    """The most confident clips of all models, without any moment of a recording twice."""
+    return combine.combine_models(Tables(spark, root).clips)

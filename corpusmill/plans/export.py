@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.functions.matching import DEFAULT_MODEL
-from corpusmill.operators import curate, export, merge, report
+from corpusmill.operators import curate, export, merge, report, subtitles, withdraw
 from corpusmill.session import run_dir
 from corpusmill.sources import clip_table
 from corpusmill.sources.corpus_store import CorpusStore
+from corpusmill.sources.subtitle_files import write_subtitle_files
 from corpusmill.sources.tables import Tables, files_id, table_path
 from corpusmill.sources.tsv import read_exports, read_tsv, replace_tsv, write_tsv
 
@@ -57,6 +60,39 @@ def merge_duplicate_recordings(spark: SparkSession, root: str, work: str | None
     return store.read()[1].select(*merge.KEYED_COLUMNS)
 
 
+def withdraw_channels(spark: SparkSession, root: str, pattern: str = DEFAULT_MODEL, work: str | None = None) -> DataFrame:
+    """Remove recordings whose channel left the manifest, with their clips, and write the exports anew; what was removed.
+
+    In a ``work`` folder of an earlier run, its catalog and clip table are the ones cleared.  Each run has a folder
+    below ``work/withdrawals``: ``media_files`` and ``clip_files`` there list the files to delete, which are those that
+    nothing left in the corpus needs.  No sound is deleted here.
+    """
+    t = Tables(spark, root)
+    base = (work or run_dir(spark, "corpus")).rstrip("/")
+    store, out = CorpusStore(spark, base), f"{base}/withdrawals/{uuid.uuid4().hex}"
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    sources, clips = store.read() or (t.audio_files, t.clips)
+    gone = save(withdraw.withdrawn_sources(t.channel_manifest, sources), "recordings")
+    left = sources.join(gone, "audio_id", "left_anti")
+    kept, removed = withdraw.split_clips(clips, gone)
+    save(gone.select("source_file_path").distinct().join(left, "source_file_path", "left_anti"), "media_files")
+    lost = save(withdraw.lost_audio(kept, removed), "clip_files")
+    found = save(withdraw.withdrawal_report(gone, removed, lost), "report")
+    store.publish(left, kept)
+    sources, clips = store.read()
+    export.export_corpus(clips, sources, base + "/exports", pattern)
+    return found
+
+
+def write_subtitles(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """A subtitle file in ``work`` for every recording and model that transcribed it; the texts written."""
+    return write_subtitle_files(subtitles.subtitles(Tables(spark, root).clips), work or run_dir(spark, "subtitles"))
+
+
 def append_clips(spark: SparkSession, root: str) -> DataFrame:
     """Append the clips table as one batch to a new clip table and read the table back."""
     table = run_dir(spark, "clip_table")
