@@ -2,17 +2,15 @@
 
 A value's low bits are packed side by side.  Its high bits are a bucket number,
 written in unary: one 1 for each value of a bucket, then a 0.  The number of 1s
-before every block of bits leads to the block of the wanted 1 or 0.
+before every 64-bit word of them leads to the word with the wanted 1 or 0.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Bits that a load at any byte gives for sure once it is moved to its bit.
-SURE = 56
-#: Bits of a block whose preceding 1s are counted.
-BLOCK = 256
+#: Bits of the words before which the 1s are counted.
+WORD = 64
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -29,7 +27,7 @@ class EliasFano:
 
     def __init__(self, count: int, low: int, lows: np.ndarray, highs: np.ndarray, ranks: np.ndarray):
         self.count, self.low, self.lows, self.highs, self.ranks = count, low, lows, highs, ranks
-        self._before = (np.arange(len(ranks)) * BLOCK - ranks, np.asarray(ranks))
+        self._before = (np.arange(len(ranks)) * WORD - ranks, np.asarray(ranks))
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -40,31 +38,22 @@ class EliasFano:
                  for k in range(0, len(values), 8 * 12_500)]
         lows = np.concatenate([np.packbits(p, bitorder="little") for p in parts] + [np.zeros(16, np.uint8)])
         buckets = (values >> np.uint64(low)).astype(np.int64)
-        bits = np.zeros(-(-(len(values) + (top >> low) + 2) // BLOCK) * BLOCK, np.uint8)
+        bits = np.zeros(-(-(len(values) + (top >> low) + 2) // WORD) * WORD, np.uint8)
         bits[buckets + np.arange(len(values))] = 1
-        ranks = np.r_[0, np.cumsum(bits.reshape(-1, BLOCK).sum(axis=1, dtype=np.int64))]
+        ranks = np.r_[0, np.cumsum(bits.reshape(-1, WORD).sum(axis=1, dtype=np.int64))]
         return cls(len(values), low, lows, _pack(bits), ranks)
 
     def _select(self, k: np.ndarray, kind: int) -> np.ndarray:
         """Bit positions of the k-th (from 0) ones or zeros of the high part."""
-        block = np.searchsorted(self._before[kind], k, "right") - 1
-        at, left = block * BLOCK, k - self._before[kind][block]
-        words, todo = _words(self.highs), np.arange(len(k))
-        while len(todo):
-            word = words[at[todo] >> 3] >> (at[todo] & 7).astype(np.uint64)
-            word = (word if kind else ~word) & np.uint64((1 << SURE) - 1)
-            have = np.bitwise_count(word).astype(np.int64)
-            here = left[todo] < have
-            done, word, rest = todo[here], word[here], left[todo[here]]
-            for width in (32, 16, 8, 4, 2, 1):
-                part = np.bitwise_count(word & np.uint64((1 << width) - 1)).astype(np.int64)
-                up = rest >= part
-                rest -= part * up
-                word >>= (up * width).astype(np.uint64)
-                at[done] += up * width
-            todo, have = todo[~here], have[~here]
-            left[todo] -= have
-            at[todo] += SURE
+        at = np.searchsorted(self._before[kind], k, "right") - 1
+        word, rest = self.highs.view("<u8")[at], k - self._before[kind][at]
+        word, at = word if kind else ~word, at * WORD
+        for width in (32, 16, 8, 4, 2, 1):
+            part = np.bitwise_count(word & np.uint64((1 << width) - 1))
+            up = rest >= part
+            rest -= part * up
+            word >>= (up * width).astype(np.uint64)
+            at += up * width
         return at
 
     def _low(self, i: np.ndarray) -> np.ndarray:
@@ -90,7 +79,8 @@ class EliasFano:
 
     def _search(self, x: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The successors' positions, and where the values with the same high bits end."""
-        bucket = x >> self.low
+        # Behind the last value's bucket there is always an empty one.
+        bucket = np.minimum(x >> self.low, self._before[0][-1] - 1)
         before = np.maximum(bucket - 1, 0)
         lo = np.where(bucket > 0, self._select(before, 0) - before, 0)
         hi = np.minimum(self._select(bucket, 0) - bucket, stop)

@@ -2,10 +2,10 @@
 
 The model is a trie of words, the words that follow them, and the words that
 follow these pairs.  Its shards are files in the shared folder, which scoring
-tasks map into memory: words hold rising pointers to their pairs, pairs and
-triples are rising numbers in Elias-Fano code, and smoothed probabilities take
-16 bits.  A pair is looked up by a binary search among the followers of its
-first word only; its place there leads to the triples that start with it.
+tasks map into memory: words hold rising pointers to their pairs and pairs to
+their triples, all three are rising numbers in Elias-Fano code, and smoothed
+probabilities take 16 bits.  A word is only looked up among those that follow
+the one or two words before it.
 
 Probabilities are smoothed by Witten and Bell's rule: a word with T different
 followers gives the share T / (T + its count) to the single-word probabilities,
@@ -52,6 +52,7 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Shard:
     """One part of the trie: the words whose hashes fall into its range."""
 
+    LEVELS = ("pointers", "followers", "pair-pointers", "thirds")
     FIELDS = ("lows", "highs", "ranks")
 
     def __init__(self, uri: str, trained: bool = True):
@@ -59,8 +60,8 @@ class Shard:
         self.words, self.counts = load("words", "<u8"), load("counts", "<i8")
         if trained:
             self.chances, self.shares, self.third_chances = (load(x, "<u2") for x in ("chances", "shares", "third-chances"))
-            self.pointers, self.followers, self.thirds = (EliasFano(*load(f"{x}-size", "<i8").tolist(), *(
-                load(f"{x}-{f}", "<i8" if f == "ranks" else np.uint8) for f in self.FIELDS)) for x in ("pointers", "followers", "thirds"))
+            self.pointers, self.followers, self.pair_pointers, self.thirds = (EliasFano(*load(f"{x}-size", "<i8").tolist(), *(
+                load(f"{x}-{f}", "<i8" if f == "ranks" else np.uint8) for f in self.FIELDS)) for x in self.LEVELS)
 
     @classmethod
     def store(cls, uri: str, name: str, code: EliasFano) -> None:
@@ -84,55 +85,60 @@ class Trie:
         """Each token's word number, -1 if unknown, and its count."""
         different, back = np.unique(hashes, return_inverse=True)
         numbers, counts = np.full(len(different), -1), np.zeros(len(different), np.int64)
-        at = shard_of(different, len(self.first) - 1)
-        for k in np.unique(at).tolist():
-            part, held = np.flatnonzero(at == k), self.shard(k)
-            if len(held.words):
-                place = np.minimum(np.searchsorted(held.words, different[part]), len(held.words) - 1)
-                known = held.words[place] == different[part]
-                numbers[part[known]], counts[part[known]] = place[known] + self.first[k], held.counts[place[known]]
+        cuts = np.searchsorted(shard_of(different, len(self.first) - 1), np.arange(len(self.first)))
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 0)).tolist():
+            part, held = slice(cuts[k], cuts[k + 1]), self.shard(k)
+            place = np.minimum(np.searchsorted(held.words, different[part]), len(held.words) - 1)
+            known = held.words[place] == different[part]
+            numbers[part], counts[part] = np.where(known, place + self.first[k], -1), np.where(known, held.counts[place], 0)
         return numbers[back], counts[back]
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Smoothed probability of words by their counts."""
         return (counts + EXTRA) / (self.tokens + EXTRA * (self.first[-1] + 1))
 
-    def after(self, left: np.ndarray, left_count: np.ndarray, right: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each word ``right`` after the word ``left``, and the pair's place in its shard, -1 if unknown."""
+    def parts(self, words: np.ndarray) -> Iterator[tuple[Shard, int, slice]]:
+        """The shards that hold rising word numbers, with their first word and the part of ``words`` in each."""
+        cuts = np.searchsorted(words, self.first)
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            yield self.shard(k), self.first[k], slice(cuts[k], cuts[k + 1])
+
+    def chances(self, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each token's probability after the two before it; a text's first token has only the text's start before it."""
+        many, starts = self.first[-1], np.cumsum(sizes) - sizes
         # Equal pairs are looked up once, in the order in which the trie holds them.
-        _, first, back = np.unique(left * (self.first[-1] + 1) + right, return_index=True, return_inverse=True)
-        left, left_count, right, chance = left[first], left_count[first], right[first], single[first]
-        at, pair = np.searchsorted(self.first, left, "right") - 1, np.full(len(left), -1)
-        for k in np.unique(at[left >= 0]).tolist():
-            part, held = np.flatnonzero((at == k) & (left >= 0)), self.shard(k)
-            own, word = left[part] - self.first[k], right[part]
-            words, place = np.unique(own, return_inverse=True)
-            start, stop = held.pointers.get(words)[place], held.pointers.get(words + 1)[place]
-            chance[part] *= (stop - start) / (stop - start + left_count[part])
-            near = np.flatnonzero(word >= 0)
-            place = held.followers.find(own[near] * self.first[-1] + word[near], start[near], stop[near])
-            near, place = near[place >= 0], place[place >= 0]
-            chance[part[near]] += np.exp2(held.chances[place] / -STEPS)
-            pair[part[near]] = place
-        return chance[back], pair[back]
-
-    def after_pair(self, left: np.ndarray, pair: np.ndarray, right: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Probability of each word ``right`` after a pair, by its place and first word; ``chance`` if that is unknown."""
-        at, chance = np.searchsorted(self.first, left, "right") - 1, chance.copy()
-        for k in np.unique(at[pair >= 0]).tolist():
-            part, held = np.flatnonzero((at == k) & (pair >= 0)), self.shard(k)
-            chance[part] *= np.exp2(held.shares[pair[part]] / -STEPS)
-            if not held.thirds.count:
-                continue
-            part = part[right[part] >= 0]
-            want, back = np.unique(pair[part] * self.first[-1] + right[part], return_inverse=True)
-            near = want[want <= held.thirds.get(np.array([held.thirds.count - 1]))]
-            place = held.thirds.find(near, np.zeros(len(near), np.int64), np.full(len(near), held.thirds.count))
-            found = np.flatnonzero(place >= 0)
-            more = np.zeros(len(want))
-            more[found] = np.exp2(held.third_chances[place[found]] / -STEPS)
-            chance[part] += more[back]
-        return chance
+        left = _pairs(sizes, words)
+        _, first, pair = np.unique(left * (many + 1) + words, return_index=True, return_inverse=True)
+        left, right, before, chance = left[first], words[first], _pairs(sizes, counts)[first], self.single(counts)[first]
+        places = np.full(len(left), -1)
+        for held, word, part in self.parts(left):
+            start, stop = _ranges(held.pointers, left[part] - word)
+            chance[part] *= (stop - start) / (stop - start + before[part])
+            near = np.flatnonzero(right[part] >= 0)
+            place = held.followers.find((left[part][near] - word) * many + right[part][near], start[near], stop[near])
+            near, place = part.start + near[place >= 0], place[place >= 0]
+            chance[near] += np.exp2(held.chances[place] / -STEPS)
+            places[near] = place
+
+        result, inner = chance[pair], np.delete(np.arange(len(words)), starts)
+        _, first, triple = np.unique(pair[inner - 1] * (many + 1) + words[inner], return_index=True, return_inverse=True)
+        first = inner[first]
+        right, chance, left, places = words[first], result[first], left[pair[first - 1]], places[pair[first - 1]]
+        for held, _, part in self.parts(left):
+            near = part.start + np.flatnonzero(places[part] >= 0)
+            chance[near] *= np.exp2(held.shares[places[near]] / -STEPS)
+            near = near[right[near] >= 0]
+            place = held.thirds.find(places[near] * many + right[near], *_ranges(held.pair_pointers, places[near]))
+            chance[near[place >= 0]] += np.exp2(held.third_chances[place[place >= 0]] / -STEPS)
+        result[inner] = chance[triple]
+        return result
+
+
+def _ranges(pointers: EliasFano, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the followers of each of the rising places ``at`` start and stop."""
+    new = np.diff(at, prepend=-1) > 0
+    back = np.cumsum(new) - 1
+    return pointers.get(at[new])[back], pointers.get(at[new] + 1)[back]
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -246,6 +252,7 @@ def train(work: Workspace, texts: DataFrame) -> Trie:
         thirds, m = _merge_all(placed())
         pair = thirds // first[-1]
         different = np.bincount(pair, minlength=len(keys))
+        Shard.store(f"{root}/{k}", "pair-pointers", EliasFano.encode(np.r_[0, np.cumsum(different)]))
         Shard.store(f"{root}/{k}", "thirds", EliasFano.encode(thirds))
         write_bytes(f"{root}/{k}/third-chances", _stored(m / (n + different)[pair]))
         # Nothing follows a text's end, so the share of such pairs is never used.
@@ -275,15 +282,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 part = batch.slice(start, TEXTS)
                 hashes, sizes = token_hashes(part.column(2))
                 words, counts = trie.number(hashes)
-                single, starts = trie.single(counts), np.cumsum(sizes) - sizes
-                before = _pairs(sizes, words)
-                chance, pair = trie.after(before, _pairs(sizes, counts), words, single)
-                inner = np.delete(np.arange(len(words)), starts)
-                chance[inner] = trie.after_pair(before[inner - 1], pair[inner - 1], words[inner], chance[inner])
-                total = lambda x: pa.array(np.add.reduceat(x, starts))
+                total = lambda x: pa.array(np.add.reduceat(x, np.cumsum(sizes) - sizes))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes), total((counts > 0).astype(np.int64)),
-                     pa.array(np.full(len(sizes), tokens)), total(np.log10(single)), total(np.log10(chance))],
+                     pa.array(np.full(len(sizes), tokens)), total(np.log10(trie.single(counts))),
+                     total(np.log10(trie.chances(sizes, words, counts)))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), text).mapInArrow(

@@ -237,6 +237,7 @@ def test_elias_fano_gives_values_and_successors():
     rng = np.random.default_rng(4)
     for values in (np.arange(1), np.unique(rng.integers(0, 10**12, 3000)), np.unique(np.r_[np.arange(5000), rng.integers(0, 10**9, 50)])):
         code, x = EliasFano.encode(values), np.r_[values, rng.integers(0, values[-1] + 1, 500)]
+        assert code.successor(np.array([values[-1] + 10**12]), np.array([0]), np.array([len(values)])) == len(values)
         assert (code.get(np.arange(len(values))) == values).all()
         assert (code.successor(x, np.zeros(len(x), int), np.full(len(x), len(values))) == np.searchsorted(values, x)).all()
         place = np.searchsorted(values, x)
@@ -274,6 +275,20 @@ def plain_score(texts, text):
 def test_language_model_sees_two_words_before(spark, monkeypatch):
     monkeypatch.setattr(ngrams, "SHARD_WORDS", 10)
     docs = [(i, prose(i, 50 + i)) for i in range(60)] + [(70, ""), (80, "unseen ban words dust ban"), (90, prose(7, 40)), (91, "ban")]
-    got = {r.doc_id: r.score for r in ngrams.score_texts(table(spark, docs), F.col("doc_id") % 10 == 0).collect()}
+    got = {r.doc_id: r for r in ngrams.score_texts(table(spark, docs), F.col("doc_id") % 10 == 0).collect()}
     known = [t for i, t in docs if i % 10]
-    assert all(abs(got[i] - plain_score(known, t)) < 0.001 * (len(t.split()) + 1) for i, t in docs)
+    assert all(abs(got[i].score - plain_score(known, t)) < 0.001 * (len(t.split()) + 1) for i, t in docs)
+    counts = collections.Counter(w for t in known for w in [*t.split(), ""])
+    total = sum(counts.values())
+    for i, t in docs:
+        words = [*t.split(), ""]
+        base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert abs(got[i].base_score - base) < 1e-9 * len(words)
+
+
+def test_language_model_without_texts_to_learn_from(spark):
+    docs = table(spark, [(1, "some words"), (2, None)])
+    got = ngrams.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
+    assert not ngrams.score_texts(docs.where("doc_id > 9"), F.lit(False)).collect()
