@@ -2,7 +2,8 @@
 
 import random
 
-from corpusmill.operators.correct import correct_transcripts, corrected_texts, edits_to_starts
+from corpusmill.operators.correct import (BLOCK, correct_transcripts, corrected_texts, edits_to_starts, heard_clips, longest_rise, sure_starts,
+                                          text_parts)
 from corpusmill.schemas import CLIPS
 from tests.test_merge import plain_edits
 
@@ -38,3 +39,25 @@ def test_copies_missing_texts_and_blanks(spark):
     assert got.columns == ["audio_source_id", "model_name", "clip_seq", "transcript", "corrected"]
     assert {tuple(r) for r in got.collect()} == {(1, "m", 0, "dyma  ni", "Dyma ni"), (1, "m", 1, "pawb yma", "bawb yma"), (1, "m", 2, None, None),
                                                 (2, "m", 0, "dim", None), (None, None, 0, "neb", "Neb")} and got.count() == 5
+
+
+def test_long_recordings_are_compared_in_pieces(spark):
+    rng = random.Random(8)
+    words = [[f"w{rng.randrange(900)}" for _ in range(rng.randrange(1, 12))] for _ in range(20 * BLOCK)]
+    said = [[("x" + w if rng.random() < 0.1 else w) for w in clip if rng.random() > 0.1] for clip in words]
+    clips = spark.createDataFrame([(i, "x", " ".join(w), 0.0, 1.0, 1.0, "m", 0.9, "cy", True, 1.0, seq, "1")
+                                   for i in (1, None) for seq, w in enumerate(words)], CLIPS)
+    official = spark.createDataFrame([(i, "m", " ".join(w for clip in said for w in clip)) for i in (1, None)], "audio_source_id long, model_name string, text string")
+    starts = sorted(r.clip_seq for r in sure_starts(heard_clips(clips), text_parts(official)).where("run.audio_source_id = 1").collect())
+    assert max(b - a for a, b in zip([0, *starts], [*starts, len(words)])) <= 4 * BLOCK
+    rows = correct_transcripts(clips, official).collect()
+    assert len(rows) == 2 * len(words)
+    for run in (1, None):
+        texts = [r.corrected for r in sorted((r for r in rows if r.audio_source_id == run), key=lambda r: r.clip_seq)]
+        assert " ".join(filter(None, texts)) == " ".join(w for clip in said for w in clip)
+        assert sum(text == (" ".join(w) or None) for text, w in zip(texts, said)) > 0.95 * len(said)
+
+
+def test_longest_rise():
+    places = [5, 1, 2, 9, 3, 3, 4]
+    assert longest_rise([]) == [] and [places[i] for i in longest_rise(places)] == [1, 2, 3, 4]
