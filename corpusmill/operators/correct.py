@@ -19,6 +19,8 @@ from corpusmill.session import ensure_checkpoint_dir, ensure_importable
 RUN = ("audio_source_id", "model_name")
 #: Positions of clips among which one place to cut a long recording is looked for.
 BLOCK = 256
+#: Recordings of no more blocks are compared as a whole.
+WHOLE = 8
 #: Characters of an official text that are searched at once.
 PART = 1 << 16
 #: Words at the start of a clip by which it is found in the official text.
@@ -122,7 +124,7 @@ def sure_starts(heard: DataFrame, parts: DataFrame) -> DataFrame:
     They are found by their first words, where these occur once in the text and begin one clip only.  There is at most
     one clip for each block but the first, and both the clips and their places in the text rise.
     """
-    long = heard.groupBy("run").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
+    long = heard.groupBy("run").agg(F.min("block").alias("first"), F.max("block").alias("last")).where(F.col("last") - F.col("first") >= WHOLE)
 
     @F.pandas_udf("long")
     def opening(words: pd.Series) -> pd.Series:
