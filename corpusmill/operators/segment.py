@@ -13,6 +13,7 @@ stored twice fall together.  One task then segments a recording at all levels.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,14 @@ def frame_words(vad_frames: DataFrame) -> DataFrame:
         F.bit_or(bit).alias("held"), F.bit_or(F.when(F.col("is_speech"), bit).otherwise(F.lit(0).cast("long"))).alias("speech"))
 
 
+def _crowded(speech: np.ndarray, kind: bool) -> tuple[list[int], list[int]]:
+    """First and last positions of every TRIGGER successive frames of a kind that fit into the buffer."""
+    at = np.flatnonzero(speech == kind)
+    first, last = at[: max(0, len(at) - TRIGGER + 1)], at[TRIGGER - 1:]
+    near = last - first < BUFFER
+    return first[near].tolist(), last[near].tolist()
+
+
 class Track:
     """The frames of one recording at one level, in order."""
 
@@ -58,16 +67,9 @@ class Track:
         part = slice(*np.searchsorted(self.frames, [start_ms // FRAME_MS, end_ms // FRAME_MS]))
         return Track(self.frames[part], self.speech[part])
 
-    def _crowded(self, kind: bool) -> tuple[list[int], list[int]]:
-        """First and last positions of every TRIGGER successive frames of a kind that fit into the buffer."""
-        at = np.flatnonzero(self.speech == kind)
-        first, last = at[: max(0, len(at) - TRIGGER + 1)], at[TRIGGER - 1:]
-        near = last - first < BUFFER
-        return first[near].tolist(), last[near].tolist()
-
     def segments(self) -> list[tuple[int, int]]:
         """Start and end in milliseconds; a segment still open at the last frame ends with it."""
-        changes = {kind: self._crowded(kind) for kind in (True, False)}
+        changes = {kind: _crowded(self.speech, kind) for kind in (True, False)}
         found, since = [], 0
         while True:
             first, last = changes[True]
@@ -96,6 +98,71 @@ def resplit(tracks: dict[int, Track], first: int = 0, deepest: int = DEEPEST_LEV
     return sorted(kept)
 
 
+class Splitter:
+    """:func:`resplit` for frames that arrive in order and without gaps, of which only the latest are held.
+
+    A frame is given as the number of levels at which it is speech.  As soon as an open segment is too long for its
+    level, its frames go on to a splitter of the next level, so not even a segment is ever held as a whole.
+    """
+
+    def __init__(self, first: int = 0, level: int = 0):
+        self.level, self.first, self.held = level, first, np.zeros(0, np.uint8)
+        #: The first frame since the latest change, and where the open segment starts.
+        self.since, self.start = first, None
+        self.deeper: Splitter | None = None
+
+    @property
+    def end(self) -> int:
+        return self.first + len(self.held)
+
+    def _go_deeper(self, end: int, closed: bool) -> Iterator[tuple[int, int, int]]:
+        self.deeper = self.deeper or Splitter(self.start, self.level + 1)
+        yield from self.deeper.add(self.held[self.deeper.end - self.first: end - self.first], closed)
+
+    def _too_long(self, end: int) -> bool:
+        return self.level < DEEPEST_LEVEL and (end - self.start) * FRAME_MS > MAX_SEGMENT_MS
+
+    def _close(self, end: int) -> Iterator[tuple[int, int, int]]:
+        if self._too_long(end):
+            yield from self._go_deeper(end, True)
+        else:
+            yield self.start * FRAME_MS, end * FRAME_MS, self.level
+        self.start = self.deeper = None
+
+    def add(self, loud: np.ndarray, closed: bool = False) -> Iterator[tuple[int, int, int]]:
+        """``(start_ms, end_ms, level)`` of the segments that these frames complete; ``closed`` says that no more follow."""
+        self.held = np.concatenate([self.held, loud])
+        changes = {kind: _crowded(self.held > self.level, kind) for kind in (True, False)}
+        while True:
+            first, last = changes[self.start is None]
+            k = bisect_left(first, self.since - self.first)
+            if k == len(first):
+                break
+            change = self.first + last[k]
+            if self.start is None:
+                self.start = max(self.since, change - BUFFER + 1)
+            else:
+                yield from self._close(change)
+            self.since = change + 1
+        needed = max(self.since, self.end - BUFFER + 1)
+        if self.start is not None:
+            if closed:
+                yield from self._close(self.end)
+            elif self._too_long(self.end):
+                yield from self._go_deeper(self.end, False)
+            elif self.level < DEEPEST_LEVEL:
+                needed = self.start
+        self.first, self.held = needed, self.held[needed - self.first:]
+
+
+def split_frames(parts: Iterable[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+    """What :func:`resplit` finds in a recording whose frames come in parts; it makes no difference how they are divided."""
+    whole = Splitter()
+    for loud in parts:
+        yield from whole.add(loud)
+    yield from whole.add(np.zeros(0, np.uint8), True)
+
+
 def _segment_levels(vad_frames: DataFrame, first: int, deepest: int, max_ms: int) -> DataFrame:
     """Segments of level ``first``; longer ones than ``max_ms`` give way to those found in them a level deeper."""
     ensure_importable(vad_frames.sparkSession)

@@ -1,15 +1,17 @@
 """Audio files of any length, such as day-long live streams, cut into speech segments.
 
 No task needs a whole file.  A file is read in ranges of whole frames, which
-leave one byte a frame: at how many levels it is speech.  These bytes, about
-3 MB for a day, are brought together to find the segments, and every segment's sound
-is then read from its own place in the file.
+leave one byte a frame: at how many levels it is speech.  A file's bytes, about
+3 MB for a day, go through one task in order, which finds the segments and never holds
+them all.  Every segment's sound is then read from its own place in the file.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.wav import read_header, wav_header
-from corpusmill.operators.audio import FRAME_BYTES, FRAME_MS, TARGET_RATE, loudness, tracks_of
-from corpusmill.operators.segment import resplit
+from corpusmill.operators.audio import FRAME_BYTES, FRAME_MS, TARGET_RATE, loudness
+from corpusmill.operators.segment import split_frames
 from corpusmill.session import ensure_importable, full_path
 from corpusmill.sources.clip_files import store_sound
 from corpusmill.sources.downloads import list_files
@@ -30,6 +32,8 @@ from corpusmill.sources.places import place
 RANGE_FRAMES = 1 << 14
 #: Bytes of a segment that are read at a time.
 PIECE = 1 << 24
+#: Segments that are passed on at a time.
+SEGMENTS = 4096
 
 
 def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +87,13 @@ def split_files(spark: SparkSession, folder: str, out_dir: str, range_frames: in
     """
     sounds = full_path(spark, out_dir)
 
-    def cut(ranges: pd.DataFrame) -> pd.DataFrame:
-        loud = np.frombuffer(b"".join(ranges.sort_values("at")["loud"]), np.uint8)
-        found = pd.DataFrame(resplit(tracks_of(loud)), columns=["start_ms", "end_ms", "level"])
-        return found.assign(path=ranges["path"].iloc[0], first_byte=ranges["first_byte"].iloc[0], segment_idx=range(len(found)))
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranges = (x for rows in batches for x in zip(rows["path"], rows["first_byte"], rows["loud"]))
+        for (path, first_byte), parts in groupby(ranges, itemgetter(0, 1)):
+            found = enumerate(split_frames(np.frombuffer(loud, np.uint8) for _, _, loud in parts))
+            for some in batched(found, SEGMENTS):
+                yield pd.DataFrame([(path, first_byte, k, *segment) for k, segment in some],
+                                   columns=["path", "first_byte", "segment_idx", "start_ms", "end_ms", "level"])
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, base = place(sounds)
@@ -106,7 +113,8 @@ def split_files(spark: SparkSession, folder: str, out_dir: str, range_frames: in
             yield pd.DataFrame({"file": rows["path"].str.rsplit("/", n=1).str[-1], "segment_idx": rows["segment_idx"],
                                 "start_time": rows["start_ms"] / 1000, "end_time": rows["end_ms"] / 1000, "level": rows["level"], "clip_id": names})
 
-    segments = frame_loudness(wave_files(spark, folder), range_frames).groupBy("path").applyInPandas(
+    ranges = frame_loudness(wave_files(spark, folder), range_frames)
+    segments = ranges.repartition("path").sortWithinPartitions("path", "at").mapInPandas(
         cut, "path string, first_byte long, segment_idx int, start_ms long, end_ms long, level int")
     return segments.repartition("path", "segment_idx").mapInPandas(
         store, "file string, segment_idx int, start_time double, end_time double, level int, clip_id string")

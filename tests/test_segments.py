@@ -1,11 +1,14 @@
 """Speech segmentation: worked examples and agreement with a sequential version on the tables."""
 
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.operators import segment
+from corpusmill.operators.audio import tracks_of
 from corpusmill.schemas import VAD_FRAMES
 from corpusmill.sources.tables import Tables
 from tests import brute
@@ -104,3 +107,26 @@ def test_tables_match_sequential_rule(spark, request, which):
     for r in segment.speech_segments(vad, 0).orderBy("audio_id", "segment_idx").collect():
         level0[r.audio_id].append((r.start_ms, r.end_ms))
     assert dict(level0) == {a: brute.segments(l[0]) for a, l in recs.items() if brute.segments(l[0])}
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_frames_in_parts_give_the_same_segments(seed):
+    rng = np.random.default_rng(seed)
+    runs = rng.integers(1, rng.choice([8, 60, 1500]), 60)
+    loud = np.repeat(rng.integers(0, 5, 60), runs).astype(np.uint8)
+    loud = np.where(rng.random(len(loud)) < 0.2, rng.integers(0, 5, len(loud)), np.maximum(loud, seed % 4)).astype(np.uint8)
+    want = segment.resplit(tracks_of(loud))
+    for longest in (5, 700, 20000):
+        cuts = np.cumsum(rng.integers(0, longest, 2 * len(loud) // longest + 1))
+        assert list(segment.split_frames(np.split(loud, cuts[cuts < len(loud)]))) == want
+
+
+@pytest.mark.parametrize("loud", [0, 1, 4])
+def test_days_of_sound_are_never_held_as_a_whole(loud):
+    part = np.full(1 << 14, loud, np.uint8)
+    tracemalloc.start()
+    found = list(segment.split_frames(part for _ in range(40)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ([(0, 40 * len(part) * 30, 3)] if loud == 4 else [])
+    assert most < 10e6
